@@ -77,6 +77,10 @@ class Warehouse:
         """
         scratch = self.scratch_path(table)
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(scratch)
+        if not self._has_data_files(scratch):
+            # No rows: no partition is touched.
+            self.remove_scratch(scratch)
+            return
         staged = self.spark.read.option("basePath", scratch).parquet(scratch)
         (
             staged.write.mode("overwrite")
@@ -86,6 +90,23 @@ class Warehouse:
         )
         self.remove_scratch(scratch)
 
+    def replace_partition(self, df: DataFrame, table: str, column: str, value: str) -> None:
+        """Replace one partition (``column=value``) of a table, even with no rows.
+
+        Used for per-source tables such as the quarantine, where a load that
+        rejects nothing must still clear that source's earlier rows.
+        """
+        df.drop(column).write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
+
+    def _has_data_files(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if name.endswith(".parquet"):
+                return True
+        return False
+
     def replace_via_scratch(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Replace a table with a result that may read the table itself."""
         scratch = self.scratch_path(table)

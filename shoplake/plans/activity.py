@@ -25,8 +25,14 @@ from shoplake.functions.time import (
 from shoplake.plans.ordered import count_at_or_before, count_before, previous_and_next
 from shoplake.tables import OPEN_STATUSES, RESOLVED_STATUSES
 
-ZERO = F.lit(0).cast("long")
-NULL_LONG = F.lit(None).cast("long")
+
+
+def _zero():
+    return F.lit(0).cast("long")
+
+
+def _null_long():
+    return F.lit(None).cast("long")
 
 
 def user_360_profile(
@@ -58,17 +64,17 @@ def user_360_profile(
     )
     m = stg_recs.groupBy("user_id").agg(F.max("last_updated").alias("l"))
     parts = [
-        part(s, F.col("c"), F.col("d"), ZERO, ZERO, ZERO, NULL_LONG, ts_null),
-        part(t, ZERO, ZERO, F.col("c"), F.col("o"), ZERO, NULL_LONG, ts_null),
-        part(r, ZERO, ZERO, ZERO, ZERO, F.col("c"), F.col("s"), ts_null),
-        part(m, ZERO, ZERO, ZERO, ZERO, ZERO, NULL_LONG, F.col("l")),
+        part(s, F.col("c"), F.col("d"), _zero(), _zero(), _zero(), _null_long(), ts_null),
+        part(t, _zero(), _zero(), F.col("c"), F.col("o"), _zero(), _null_long(), ts_null),
+        part(r, _zero(), _zero(), _zero(), _zero(), F.col("c"), F.col("s"), ts_null),
+        part(m, _zero(), _zero(), _zero(), _zero(), _zero(), _null_long(), F.col("l")),
     ]
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
     agg = u.groupBy("user_id").agg(
         F.sum("sessions").alias("sessions"),
-        F.coalesce(F.sum("duration"), ZERO).alias("total_duration_seconds"),
+        F.coalesce(F.sum("duration"), _zero()).alias("total_duration_seconds"),
         F.sum("tickets").alias("tickets"),
         F.sum("open_tickets").alias("open_tickets"),
         F.sum("reviews").alias("reviews"),
@@ -103,9 +109,9 @@ def product_activity_summary(stg_events: DataFrame, fact_reviews: DataFrame, stg
             "p", e.alias("page_events"), v.alias("views"), r.alias("reviews"), s.alias("_rs"), n.alias("recommended")
         )
 
-    u = part(ev, F.col("e"), F.col("v"), ZERO, NULL_LONG, ZERO)
-    u = u.unionByName(part(rv, ZERO, ZERO, F.col("r"), F.col("s"), ZERO))
-    u = u.unionByName(part(rc, ZERO, ZERO, ZERO, NULL_LONG, F.col("n")))
+    u = part(ev, F.col("e"), F.col("v"), _zero(), _null_long(), _zero())
+    u = u.unionByName(part(rv, _zero(), _zero(), F.col("r"), F.col("s"), _zero()))
+    u = u.unionByName(part(rc, _zero(), _zero(), _zero(), _null_long(), F.col("n")))
     agg = u.groupBy("p").agg(
         F.sum("page_events").alias("page_events"),
         F.sum("views").alias("views"),

@@ -93,11 +93,9 @@ def extract_load_staging(
         row = c.agg(F.count(F.lit(1)), F.count_if(~is_valid())).first()
         counts[spec.table] = (raw.count(), int(row[0]), int(row[1]))
         classified[spec.table] = c
-    quarantine = None
     for spec in specs:
-        rej = staging.rejected_documents(classified[spec.table], spec)
-        quarantine = rej if quarantine is None else quarantine.unionByName(rej)
-    wh.replace_partitions(_stamp(quarantine, "_quarantined_at", run_ts), QUARANTINE, ["table_name"])
+        rej = _stamp(staging.rejected_documents(classified[spec.table], spec), "_quarantined_at", run_ts)
+        wh.replace_partition(rej, QUARANTINE, "table_name", spec.source)
     report = []
     for spec in specs:
         staged = _stamp(staging.stage_classified(classified[spec.table], spec), "_loaded_at", run_ts)
@@ -151,12 +149,14 @@ def transform_staging_to_facts(
         )
         refused_all = refused_rows if refused_all is None else refused_all.unionByName(refused_rows)
         report.append([spec.table, total - before, None, total])
-    refused_all = refused_all.persist(StorageLevel.MEMORY_AND_DISK)
-    by_table = dict(refused_all.groupBy("table_name").count().collect())
     for r in report:
-        r[2] = int(by_table.get(r[0], 0))
-    wh.replace_partitions(_stamp(refused_all, "_quarantined_at", run_ts), FACT_QUARANTINE, ["table_name"])
-    refused_all.unpersist()
+        wh.replace_partition(
+            _stamp(refused_all.filter(F.col("table_name") == r[0]), "_quarantined_at", run_ts),
+            FACT_QUARANTINE,
+            "table_name",
+            r[0],
+        )
+        r[2] = wh.read(FACT_QUARANTINE).filter(F.col("table_name") == r[0]).count()
 
     new_dim = _stamp(dimensions.dim_users(wh.read("fact_sessions")), "_updated_at", run_ts)
     old_dim = wh.read_or_none("dim_users")
