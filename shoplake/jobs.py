@@ -437,3 +437,41 @@ def stratified_session_sample(spark, source_dir, seed: int = 42):
 
 
 __all__ = ["build_warehouse", "warehouse_for", "dimensions", "DIM_USER_COLUMNS"]
+
+
+# -- replays of the nightly history -------------------------------------------------
+def replay_nightly_exports(spark, source_dir):
+    """Replay the replication over every export in order; returns the final ticket facts.
+
+    Writes the replayed session, event, ticket and review facts, and staging as
+    of the last export, into a fresh warehouse.
+    """
+    from shoplake.plans import replay
+
+    configure(spark)
+    src = _sources(spark, source_dir, [s.source for s in REPLICATED])
+    calendar = replay.replay_calendar(*src.values()).persist()
+    wh = Warehouse(spark, new_run_folder(spark, "replay"))
+    for fact in FACTS:
+        rows = replay.replayed_facts(src[fact.staging.source], fact, calendar)
+        if fact.quarter_of:
+            rows = rows.withColumn("period_quarter", F.concat(
+                F.year(fact.quarter_of).cast("string"), F.lit("_q"), F.quarter(fact.quarter_of).cast("string")))
+        wh.replace(rows, fact.table, facts.partition_columns(fact))
+    replication.extract_load_staging(spark, src, wh)
+    calendar.unpersist()
+    return wh.read("fact_tickets").select(*FACT_COLUMNS["fact_tickets"])
+
+
+def dim_users_accumulate(spark, source_dir):
+    """The accumulating user merge replayed over every nightly session export."""
+    from shoplake.plans import replay
+
+    configure(spark)
+    raw = read_source(spark, source_dir, SESSIONS.source)
+    calendar = replay.replay_calendar(raw).persist()
+    out = replay.accumulated_users(raw, SESSIONS, calendar)
+    wh = Warehouse(spark, new_run_folder(spark, "dim-users-accumulate"))
+    wh.replace(out, "dim_users")
+    calendar.unpersist()
+    return wh.read("dim_users").select("user_id", "first_seen", "last_seen", "total_sessions", "total_actions")

@@ -504,6 +504,38 @@ TRANSFORM_STAGING_TO_FACTS_SQL = PREAMBLE + " UNION ALL ".join(
     + ["SELECT 'dim_users', count(DISTINCT user_id), 0, count(DISTINCT user_id) FROM fact_s"]
 )
 
+def _as_of_staging(spec: StagingSpec) -> str:
+    """Staging of ``spec`` as of every distinct export of its source (column ``e``)."""
+    fields = ", ".join(_field(c) for c in ("_id", *spec.fields, "exported_at"))
+    cut = ", ".join(_cut(c, spec) for c in spec.fields)
+    key = ", ".join(f'"{k}"' for k in spec.key)
+    return f"""WITH src AS (SELECT {fields} FROM {spec.source}),
+cal AS (SELECT DISTINCT exported_at AS e FROM src),
+as_of_e AS (SELECT cal.e, src.* FROM cal JOIN src ON src.exported_at <= cal.e
+         QUALIFY row_number() OVER (PARTITION BY cal.e, src._id ORDER BY src.exported_at DESC) = 1),
+val AS (SELECT e, _id, {cut} FROM as_of_e WHERE NOT ({_bad(spec)})),
+stg AS (SELECT * FROM val QUALIFY row_number() OVER (PARTITION BY e, {key} ORDER BY _id) = 1)"""
+
+
+_TICKETS = next(s for s in ALL_STAGING if s.source == "support_tickets")
+_SESSIONS = next(s for s in ALL_STAGING if s.source == "user_sessions")
+
+REPLAY_NIGHTLY_EXPORTS_SQL = _as_of_staging(_TICKETS) + f""",
+first AS (SELECT * FROM stg WHERE messages IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY e) = 1)
+SELECT ticket_id, user_id, status, issue_type, created_at, updated_at,
+       {_dec("sign(" + _TICKET_US + ") * ((abs(" + _TICKET_US + ") + 18000000) // 36000000)", 2, "DECIMAL(8,2)")} AS resolution_time_hours,
+       CAST(len(messages) AS INTEGER) AS messages_count
+FROM first"""
+
+DIM_USERS_ACCUMULATE_SQL = _as_of_staging(_SESSIONS) + """,
+run AS (SELECT e, user_id, min(start_time) AS fs, max(end_time) AS ls, count(*) AS n, sum(len(actions)) AS a
+        FROM stg GROUP BY e, user_id)
+SELECT user_id, arg_min(fs, e) AS first_seen, arg_max(ls, e) AS last_seen, CAST(sum(n) AS BIGINT) AS total_sessions,
+       CASE WHEN count(*) FILTER (WHERE a IS NULL) > 0 THEN NULL ELSE CAST(sum(a) AS BIGINT) END AS total_actions
+FROM run GROUP BY user_id"""
+
+
 STATEMENTS: dict[str, str] = {
     "stg_user_sessions": STG_USER_SESSIONS_SQL,
     "stg_event_logs": STG_EVENT_LOGS_SQL,
@@ -557,4 +589,6 @@ STATEMENTS: dict[str, str] = {
     "replicate_sources": REPLICATE_SOURCES_SQL,
     "extract_load_staging": EXTRACT_LOAD_STAGING_SQL,
     "transform_staging_to_facts": TRANSFORM_STAGING_TO_FACTS_SQL,
+    "replay_nightly_exports": REPLAY_NIGHTLY_EXPORTS_SQL,
+    "dim_users_accumulate": DIM_USERS_ACCUMULATE_SQL,
 }
