@@ -475,3 +475,48 @@ def dim_users_accumulate(spark, source_dir):
     wh.replace(out, "dim_users")
     calendar.unpersist()
     return wh.read("dim_users").select("user_id", "first_seen", "last_seen", "total_sessions", "total_actions")
+
+
+# -- streaming ----------------------------------------------------------------------
+def _stream_run(spark, source_dir, name, label):
+    from shoplake.streaming import jobs as streaming
+
+    configure(spark)
+    wh = Warehouse(spark, new_run_folder(spark, label))
+    stream = streaming.export_stream(spark, f"{source_dir.rstrip('/')}/{name}.parquet*", name)
+    return streaming, wh, stream, f"{wh.root}/_checkpoints/{label}"
+
+
+def stream_sessions_to_facts(spark, source_dir):
+    """Stream session documents into insert-only session facts, checkpointed."""
+    streaming, wh, stream, cp = _stream_run(spark, source_dir, "user_sessions", "stream-session-facts")
+    streaming.stream_sessions_to_facts(stream, wh, cp)
+    return wh.read("fact_sessions").select(*FACT_COLUMNS["fact_sessions"])
+
+
+def stream_engagement_mart_update(spark, source_dir):
+    """Keep the engagement mart current from the session fact stream."""
+    streaming, wh, stream, cp = _stream_run(spark, source_dir, "user_sessions", "stream-engagement")
+    streaming.stream_sessions_to_facts(stream, wh, cp, update_mart=True)
+    return wh.read(replication.ENGAGEMENT_MART).select(*ENGAGEMENT_COLUMNS)
+
+
+def stream_ticket_current_state(spark, source_dir):
+    """Upsert each ticket's current staged state from the ticket export stream."""
+    streaming, wh, stream, cp = _stream_run(spark, source_dir, "support_tickets", "stream-tickets")
+    streaming.stream_ticket_current_state(stream, wh, cp)
+    return wh.read(TICKETS.table).select(*TICKETS.fields)
+
+
+def stream_event_counts_windowed(spark, source_dir):
+    """Hourly event counts per type behind a 48-hour watermark."""
+    streaming, wh, stream, cp = _stream_run(spark, source_dir, "event_logs", "stream-event-counts")
+    streaming.stream_event_windows(stream, wh, cp, "1 hour")
+    return streaming.hourly_counts(wh)
+
+
+def stream_error_spike_alerts(spark, source_dir):
+    """15-minute windows where errors make up an unusual share of traffic."""
+    streaming, wh, stream, cp = _stream_run(spark, source_dir, "event_logs", "stream-error-alerts")
+    streaming.stream_event_windows(stream, wh, cp, "15 minutes")
+    return streaming.error_spike_alerts(wh)

@@ -536,6 +536,39 @@ SELECT user_id, arg_min(fs, e) AS first_seen, arg_max(ls, e) AS last_seen, CAST(
 FROM run GROUP BY user_id"""
 
 
+STREAM_SESSIONS_TO_FACTS_SQL = f"""
+WITH src AS (SELECT {", ".join(_field(c) for c in ("_id", *_SESSIONS.fields, "exported_at"))} FROM user_sessions),
+ok AS (SELECT _id, exported_at, {", ".join(_cut(c, _SESSIONS) for c in _SESSIONS.fields)} FROM src
+       WHERE NOT ({_bad(_SESSIONS)}) AND pages_visited IS NOT NULL AND actions IS NOT NULL),
+first AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY session_id, start_time ORDER BY exported_at, _id) = 1)
+SELECT session_id, user_id, start_time, end_time,
+       CAST(sign({_US}) * ((abs({_US}) + 500000) // 1000000) AS INTEGER) AS duration_seconds,
+       device, CAST(len(pages_visited) AS INTEGER) AS pages_count, CAST(len(actions) AS INTEGER) AS actions_count
+FROM first"""
+
+
+def _stream_windows(width: str) -> str:
+    return f"""
+WITH src AS (SELECT _id, event_id, {_utc('"timestamp"')} AS ts, event_type, {_utc('exported_at')} AS exported_at
+             FROM event_logs WHERE "timestamp" IS NOT NULL),
+ex AS (SELECT exported_at, max(ts) AS m FROM src GROUP BY exported_at),
+wm AS (SELECT exported_at, max(m) OVER (ORDER BY exported_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL 48 HOUR AS watermark FROM ex),
+kept AS (SELECT src.*, time_bucket(INTERVAL {width}, ts) AS window_start,
+                time_bucket(INTERVAL {width}, ts) + INTERVAL {width} AS window_end
+         FROM src JOIN wm USING (exported_at)
+         WHERE watermark IS NULL OR time_bucket(INTERVAL {width}, ts) + INTERVAL {width} > watermark),
+counted AS (SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY exported_at, _id) = 1)"""
+
+
+STREAM_EVENT_COUNTS_WINDOWED_SQL = _stream_windows("1 HOUR") + """
+SELECT window_start, window_end, event_type, count(*) AS events FROM counted GROUP BY ALL"""
+
+STREAM_ERROR_SPIKE_ALERTS_SQL = _stream_windows("15 MINUTE") + """
+SELECT window_start, window_end, count(*) AS events, count(*) FILTER (WHERE event_type = 'error') AS errors
+FROM counted GROUP BY ALL HAVING count(*) >= 20 AND 10 * count(*) FILTER (WHERE event_type = 'error') >= 3 * count(*)"""
+
+
 STATEMENTS: dict[str, str] = {
     "stg_user_sessions": STG_USER_SESSIONS_SQL,
     "stg_event_logs": STG_EVENT_LOGS_SQL,
@@ -591,4 +624,8 @@ STATEMENTS: dict[str, str] = {
     "transform_staging_to_facts": TRANSFORM_STAGING_TO_FACTS_SQL,
     "replay_nightly_exports": REPLAY_NIGHTLY_EXPORTS_SQL,
     "dim_users_accumulate": DIM_USERS_ACCUMULATE_SQL,
+    "stream_sessions_to_facts": STREAM_SESSIONS_TO_FACTS_SQL,
+    "stream_ticket_current_state": STG_SUPPORT_TICKETS_SQL,
+    "stream_event_counts_windowed": STREAM_EVENT_COUNTS_WINDOWED_SQL,
+    "stream_error_spike_alerts": STREAM_ERROR_SPIKE_ALERTS_SQL,
 }
