@@ -149,11 +149,13 @@ def ticket_state_batch(batch: DataFrame, wh: Warehouse) -> None:
         ).drop("_seen")
     else:
         newer = latest
-    newer = newer.persist()
+    # Both inputs of the rewrite are checkpointed (eagerly, to the shared
+    # checkpoint folder) because the document table they read is replaced below.
+    newer = newer.checkpoint()
     touched_ids = newer.select("ticket_id")
     if stored is not None:
         touched_ids = touched_ids.unionByName(stored.join(newer.select("_id"), "_id", "left_semi").select("ticket_id"))
-    touched_ids = touched_ids.filter(F.col("ticket_id").isNotNull()).distinct().persist()
+    touched_ids = touched_ids.filter(F.col("ticket_id").isNotNull()).distinct().checkpoint()
     docs = upsert_replace(stored, newer, ["_id"])
     wh.replace_via_scratch(docs, TICKET_DOCS)
     docs = wh.read(TICKET_DOCS)
@@ -162,8 +164,6 @@ def ticket_state_batch(batch: DataFrame, wh: Warehouse) -> None:
     kept = current.join(touched_ids, "ticket_id", "left_anti") if current is not None else None
     result = restaged if kept is None else kept.unionByName(restaged.select(*kept.columns))
     wh.replace_via_scratch(result, TICKETS.table)
-    newer.unpersist()
-    touched_ids.unpersist()
 
 
 def stream_ticket_current_state(stream: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
