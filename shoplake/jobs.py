@@ -520,3 +520,19 @@ def stream_error_spike_alerts(spark, source_dir):
     streaming, wh, stream, cp = _stream_run(spark, source_dir, "event_logs", "stream-error-alerts")
     streaming.stream_event_windows(stream, wh, cp, "15 minutes")
     return streaming.error_spike_alerts(wh)
+
+
+# -- graphs ---------------------------------------------------------------------------
+def page_transition_rank(spark, source_dir):
+    """PageRank of site pages over page-to-page moves within staged sessions."""
+    from shoplake.plans import graph
+
+    nodes, edges = graph.page_transitions(stg_user_sessions(spark, source_dir))
+    return graph.pagerank(nodes, edges)
+
+
+def user_product_components(spark, source_dir):
+    """Connected groups of users linked through the products they reviewed."""
+    from shoplake.plans import graph
+
+    return graph.user_product_components(fact_reviews(spark, source_dir))
