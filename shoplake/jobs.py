@@ -536,3 +536,59 @@ def user_product_components(spark, source_dir):
     from shoplake.plans import graph
 
     return graph.user_product_components(fact_reviews(spark, source_dir))
+
+
+def near_duplicate_reviews(spark, source_dir):
+    """Pairs of reviews with nearly the same text (MinHash LSH, exact Jaccard)."""
+    from shoplake.plans import similarity
+
+    return similarity.near_duplicate_reviews(fact_reviews(spark, source_dir))
+
+
+# -- models ---------------------------------------------------------------------------
+def _model_folder(spark, label):
+    return Warehouse(spark, new_run_folder(spark, label))
+
+
+def _save_metrics(spark, wh, name, metrics: dict):
+    rows = [(k, float(v)) for k, v in metrics.items()]
+    wh.replace(spark.createDataFrame(rows, "metric string, value double"), f"{name}_metrics")
+
+
+def review_moderation_classifier(spark, source_dir):
+    """Score pending reviews by probability of rejection; stores the model and hold-out AUC."""
+    from shoplake.plans import models
+
+    res = models.review_moderation_classifier(stg_moderation_queue(spark, source_dir))
+    wh = _model_folder(spark, "review-classifier")
+    res.model.write().overwrite().save(f"{wh.root}/model")
+    _save_metrics(spark, wh, "review_classifier", {"holdout_auc": res.holdout_auc})
+    wh.replace(res.scores, "pending_review_scores")
+    return wh.read("pending_review_scores")
+
+
+def ticket_resolution_time_model(spark, source_dir):
+    """Predict resolution hours of open tickets; stores the model, hold-out and baseline errors."""
+    from shoplake.plans import models
+
+    res = models.ticket_resolution_time_model(fact_tickets(spark, source_dir), stg_support_tickets(spark, source_dir))
+    wh = _model_folder(spark, "ticket-model")
+    if res.model is not None:
+        res.model.write().overwrite().save(f"{wh.root}/model")
+    _save_metrics(spark, wh, "ticket_model", {"holdout_mae": res.holdout_mae, "baseline_mae": res.baseline_mae})
+    wh.replace(res.predictions, "open_ticket_predictions")
+    return wh.read("open_ticket_predictions")
+
+
+def product_recommendations_cf(spark, source_dir):
+    """New product lists per user from review ratings (ALS collaborative filtering)."""
+    from shoplake.plans import models
+
+    return models.product_recommendations_cf(fact_reviews(spark, source_dir))
+
+
+def user_engagement_kmeans(spark, source_dir):
+    """Engagement segments of users from their session, action and device features."""
+    from shoplake.plans import models
+
+    return models.user_engagement_kmeans(fact_sessions(spark, source_dir))
