@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,28 +86,25 @@ def extract_load_staging(
     """
     run_ts = run_ts or run_timestamp()
     classified: dict[str, DataFrame] = {}
-    observed: dict[str, tuple[Observation, Observation]] = {}
+    counts: dict[str, tuple[int, int, int]] = {}
     for spec in specs:
-        # Counts are observed while the tables are written: no extra passes.
-        seen_raw, seen_docs = Observation(f"raw_{spec.table}"), Observation(f"docs_{spec.table}")
-        raw = sources[spec.source].observe(seen_raw, F.count(F.lit(1)).alias("n"))
-        c = staging.classify(raw, spec).observe(
-            seen_docs, F.count(F.lit(1)).alias("n"), F.count_if(~is_valid()).alias("bad")
-        )
-        classified[spec.table] = c.persist(StorageLevel.MEMORY_AND_DISK)
-        observed[spec.table] = (seen_raw, seen_docs)
+        raw = sources[spec.source]
+        c = staging.classify(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        # One pass fills the cache and counts documents and rejects.
+        row = c.agg(F.count(F.lit(1)), F.count_if(~is_valid())).first()
+        counts[spec.table] = (raw.count(), int(row[0]), int(row[1]))
+        classified[spec.table] = c
     for spec in specs:
         rej = _stamp(staging.rejected_documents(classified[spec.table], spec), "_quarantined_at", run_ts)
         wh.replace_partition(rej, QUARANTINE, "table_name", spec.source)
     report = []
     for spec in specs:
-        seen_staged = Observation(f"staged_{spec.table}")
         staged = _stamp(staging.stage_classified(classified[spec.table], spec), "_loaded_at", run_ts)
         staged = staged.withColumn("_source_hash", F.sha2(staging_json(staged, spec), 256))
-        wh.replace(staged.observe(seen_staged, F.count(F.lit(1)).alias("n")), spec.table)
-        seen_raw, seen_docs = observed[spec.table]
-        docs = seen_docs.get
-        report.append((spec.table, seen_raw.get["n"], docs["n"], docs["bad"], seen_staged.get["n"]))
+        wh.replace(staged, spec.table)
+        rows_read, documents, rejected = counts[spec.table]
+        # Row counts of written Parquet come from the file footers.
+        report.append((spec.table, rows_read, documents, rejected, wh.read(spec.table).count()))
         classified[spec.table].unpersist()
     return spark.createDataFrame(report, LOAD_REPORT)
 
@@ -140,24 +137,23 @@ def transform_staging_to_facts(
         rows, refused = _fact_batch(wh, spec)
         target = wh.read_or_none(spec.table)
         before = target.count() if target is not None else 0
-        seen_new, seen_refused = Observation(f"new_{spec.table}"), Observation(f"refused_{spec.table}")
-        new = absent_rows(rows, target, facts.storage_key(spec)).observe(seen_new, F.count(F.lit(1)).alias("n"))
+        new = absent_rows(rows, target, facts.storage_key(spec))
         wh.append(_stamp(new, "_loaded_at", run_ts), spec.table, facts.partition_columns(spec))
         refused_rows = refused.select(
             F.lit(spec.table).alias("table_name"),
             F.to_json(F.struct(*[F.col(k) for k in spec.key]), staging.JSON_EXACT).alias("record_key"),
             "reasons",
-        ).observe(seen_refused, F.count(F.lit(1)).alias("n"))
+        )
         wh.replace_partition(_stamp(refused_rows, "_quarantined_at", run_ts), FACT_QUARANTINE, "table_name", spec.table)
-        inserted = seen_new.get["n"]
-        report.append([spec.table, inserted, seen_refused.get["n"], before + inserted])
+        total = wh.read(spec.table).count()
+        rejected = wh.read(FACT_QUARANTINE).filter(F.col("table_name") == spec.table).count()
+        report.append([spec.table, total - before, rejected, total])
 
     new_dim = _stamp(dimensions.dim_users(wh.read("fact_sessions")), "_updated_at", run_ts)
     old_dim = wh.read_or_none("dim_users")
     if old_dim is None:
-        seen_dim = Observation("dim_users")
-        wh.replace(new_dim.observe(seen_dim, F.count(F.lit(1)).alias("n")), "dim_users")
-        new_users = total_users = seen_dim.get["n"]
+        wh.replace(new_dim, "dim_users")
+        new_users = total_users = wh.read("dim_users").count()
     else:
         new_users = new_dim.join(old_dim, "user_id", "left_anti").count()
         wh.replace_via_scratch(new_dim, "dim_users")

@@ -23,15 +23,17 @@ _SEP = "\u0001"
 
 
 def shingles(text: Column) -> Column:
-    """The set of word triples of a text (its words if fewer than three)."""
+    """The set of word triples of a text (its words if fewer than three).
+
+    Triples are built by zipping three shifted slices of the word list, so
+    the word list is computed a fixed number of times per text rather than
+    once per word.
+    """
     words = F.array_remove(F.split(F.lower(text), r"(?U)\s+"), "")
     n = F.size(words)
-    triples = F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))),
-        lambda i: F.concat_ws(
-            _SEP, F.try_element_at(words, i + 1), F.try_element_at(words, i + 2), F.try_element_at(words, i + 3)
-        ),
-    )
+    m = F.greatest(n - 2, F.lit(0))
+    pairs = F.zip_with(F.slice(words, 1, m), F.slice(words, 2, m), lambda a, b: F.concat_ws(_SEP, a, b))
+    triples = F.zip_with(pairs, F.slice(words, 3, m), lambda ab, c: F.concat_ws(_SEP, ab, c))
     return F.array_sort(F.array_distinct(F.when(n < 3, words).otherwise(triples)))
 
 
