@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-# Iterations run between convergence checks (and lineage cuts).
+# Iterations run between convergence checks and lineage cuts.  Each iteration
+# reads the previous ranks twice (flow and dangling mass), so the unchecked
+# plan doubles per iteration; five keeps it small.
 ROUND = 5
 
 
@@ -34,7 +36,7 @@ def page_transitions(stg_sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-9, max_iter: int = 300) -> DataFrame:
     """PageRank with damping 0.85; dangling nodes spread their rank evenly.
 
     rank(p) = 0.15/N + 0.85 (sum over edges q->p of rank(q) w(q,p)/W(q)
