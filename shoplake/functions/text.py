@@ -37,7 +37,7 @@ def product_number_from_id(product_id) -> Column:
 def presence_map(values: Column) -> Column:
     """Aggregate: a map from each distinct non-NULL value to 1 (empty if none).
 
-    The reference's ``jsonb_object_agg(device, 1)``: values are flags, not counts.
+    Values are flags of presence, not counts.
     """
     return F.map_from_entries(
         F.transform(F.array_sort(F.collect_set(values)), lambda v: F.struct(v, F.lit(1)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplake.functions.numeric import D38, int_div, units_to_decimal
+from shoplake.functions.numeric import int_div, units_to_decimal
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HUNDREDTH_HOUR = 36_000_000
@@ -123,20 +123,3 @@ def parse_message_time(text) -> Column:
     dotted = F.regexp_extract(text, r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}$", 0)
     dotted_ts = F.try_to_timestamp(dotted, F.lit("dd.MM.yyyy HH:mm"))
     return F.when(iso != "", iso_ts).when(dotted != "", dotted_ts)
-
-
-__all__ = [
-    "D38",
-    "duration_hours",
-    "duration_seconds",
-    "hour_start",
-    "hours_from_micros",
-    "micros_between",
-    "month_start",
-    "parse_message_time",
-    "quarter_label",
-    "quarter_label_of_day",
-    "seconds_between",
-    "to_day",
-    "week_start",
-]

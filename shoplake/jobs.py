@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.storage import Warehouse
-from shoplake.plans import activity, approx, dimensions, facts, history, replication, reports, staging
+from shoplake.plans import activity, approx, facts, history, replication, reports, staging
 from shoplake.session import configure, new_run_folder
 from shoplake.sources.calendar import dim_date
 from shoplake.sources.documents import read_source
@@ -436,8 +436,6 @@ def stratified_session_sample(spark, source_dir, seed: int = 42):
     return approx.stratified_session_sample(fact_sessions(spark, source_dir), seed)
 
 
-__all__ = ["build_warehouse", "warehouse_for", "dimensions", "DIM_USER_COLUMNS"]
-
 
 # -- replays of the nightly history -------------------------------------------------
 def replay_nightly_exports(spark, source_dir):

@@ -40,7 +40,7 @@ def engagement(fact_sessions: DataFrame) -> DataFrame:
 
     A session belongs wholly to its start day.  ``unique_pages_visited`` is
     the sum of page counts and ``devices_used`` maps each distinct non-NULL
-    device to 1, as the mart has always defined them.
+    device to 1: flags of use, not counts.
     """
     day = to_day("start_time")
     return (

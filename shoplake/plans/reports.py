@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.numeric import D38, decimal_units, int_div, rounded_ratio, safe_percent
+from shoplake.functions.numeric import decimal_units, int_div, rounded_ratio, safe_percent
 from shoplake.functions.text import compact_json
 from shoplake.functions.time import to_day
 from shoplake.operators.quality import REASONS, rule_parts
@@ -213,20 +213,3 @@ def reconcile_counts(entities: Sequence[tuple[str, DataFrame, DataFrame, DataFra
     return out.select(
         "entity", "documents", "rejected", "deduplicated", "staged", "fact_rejected", "facts", balanced.alias("balanced")
     )
-
-
-__all__ = [
-    "D38",
-    "labelled_counts",
-    "popular_pages_actions",
-    "quarterly_partition_counts",
-    "sessions_by_weekday",
-    "source_counts",
-    "source_row_hashes",
-    "staging_json_export",
-    "support_resolution_rate",
-    "ticket_status_breakdown",
-    "time_bounds_violations",
-    "top_users_by_time",
-    "validation_counts",
-]
