@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,9 +51,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the checkpoint root for one run's tables."""
-    root = checkpoint_root(spark)
-    path = f"{root}/shoplake/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a fresh folder under the checkpoint root for one run's tables."""
+    return f"{checkpoint_root(spark)}/shoplake/{label}-{uuid.uuid4().hex[:12]}"
