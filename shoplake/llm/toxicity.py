@@ -6,8 +6,9 @@ naive Bayes log-count ratio, the logarithm of how much more often toxic
 documents hold it than others, before a logistic regression is fitted; so rare
 but telling runs count from the start (Wang and Manning, 2012).
 
-The model is fitted on a bounded sample of labelled documents with about as
-many toxic ones as others.  Every document is then scored by its whole text.
+The model is fitted in one task, on a bounded sample of labelled documents with
+about as many toxic ones as others.  Every document is then scored by its whole
+text.
 
 Results for odd rows: NULL and empty texts get the score of a text without any
 feature; documents with a NULL or missing label are not learned from; repeated
@@ -85,7 +86,7 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> Model:
         held = (w * ratio).astype(np.float32)[index]
         total = np.where(size > 0, np.add.reduceat(np.append(held, 0), np.minimum(first, len(held))), 0) * scale + bias
         error = 1 / (1 + np.exp(-np.clip(total, -50, 50))) - y
-        slope = np.bincount(index, np.repeat(error * scale, size), 1 << BITS) * ratio / len(y) + PENALTY * w / len(y)
+        slope = np.bincount(index, np.repeat((error * scale).astype(np.float32), size), 1 << BITS) * ratio / len(y) + PENALTY * w / len(y)
         g = np.append(slope, error.mean())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g  # Adam
         move = rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
@@ -103,12 +104,22 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     told = labels.filter("toxic IN (0, 1)").filter(learning_part()).select(F.col("doc_id").alias("_id"), "toxic").distinct()
     order = F.xxhash64(F.lit("sample"), "_id")
     chosen = told.filter("toxic = 1").orderBy(order).limit(sample).union(told.filter("toxic = 0").orderBy(order).limit(sample))
-    # At most 2 * sample rows, so this side has a fixed bound.
-    rows = docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text")).join(
+    # At most 2 * sample rows, so this side and the task that fits the model have a fixed bound.
+    rows = docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).cast("binary").alias("text")).join(
         F.broadcast(chosen), F.col("doc_id") == F.col("_id")
-    ).select("_id", "toxic", "text").orderBy("_id", "text").limit(2 * sample).toArrow()
-    texts = [t.encode() for t in rows["text"].to_pylist()]
-    return fit(texts, rows["toxic"].to_numpy() == 1)
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        model = fit(table["text"].to_pylist(), table["toxic"].to_numpy() == 1)
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    sampled = rows.orderBy("_id", "text").limit(2 * sample).select("text", F.col("toxic").cast("int").alias("toxic"))
+    fitted = sampled.coalesce(1).mapInArrow(run, "weights binary, bias double").collect()
+    return Model(np.frombuffer(fitted[0]["weights"], np.float32), fitted[0]["bias"]) if fitted else fit([], np.zeros(0, bool))
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
