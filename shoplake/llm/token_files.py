@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from shoplake.session import new_run_folder
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 CHUNK_IDS = 1 << 19
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
 
 CHUNKS = (
     "shard int, chunk int, ids_before long, n_ids long, doc_ids array<long>, lengths array<long>, "
@@ -40,7 +41,8 @@ CHUNKS = (
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins what ASCII white space separates.
 
-    The ids of a text are then those of its pieces between white space, one
+    The tokenizer must also ignore case and keep a full stop or comma apart from
+    the letters before it.  The ids of a text are then those of its pieces, one
     after the other.  Each new piece goes through the tokenizer once and is
     remembered, which makes encoding a corpus several times faster.
     """
@@ -52,18 +54,32 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        pieces = [t.split() for t in texts]
-        new = list({w for p in pieces for w in p if w not in self.known})
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {}
-            new = list({w for p in pieces for w in p})
-        for lo in range(0, len(new), 4096):
-            some = new[lo : lo + 4096]
+    def _learn(self, pieces: list[bytes]) -> None:
+        for lo in range(0, len(pieces), 4096):
+            some = pieces[lo : lo + 4096]
             found = self.tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)
             self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found, strict=True))
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        # Special tokens are spelled with "<|" and keep their case.
+        pieces = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        known = self.known
+        new = {w for p in pieces for w in p if w not in known}
+        if len(known) + len(new) > KNOWN_WORDS:
+            known.clear()
+            new = {w for p in pieces for w in p}
+        ended = {w for w in new if w[-1] in b".," and w[-2:-1].isalpha()}
+        plain = (new - ended) | {w[:-1] for w in ended} | {w[-1:] for w in ended}
+        self._learn([w for w in plain if w not in known])
+        known.update((w, known[w[:-1]] + known[w[-1:]]) for w in ended)
+        return [b"".join(map(known.__getitem__, p)) for p in pieces]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for each Python worker, so that its tasks share what it remembers."""
+    return WordEncoder(path)
 
 
 def _chunk(shard: int, chunk: int, before: int, ids: list[bytes], doc_ids: list[int | None]) -> pa.RecordBatch:
@@ -83,7 +99,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = WordEncoder(vocabulary), TaskContext.get().partitionId()
+        encoder, shard = _encoder(vocabulary), TaskContext.get().partitionId()
         chunk = before = held = 0
         ids: list[bytes] = []
         doc_ids: list[int | None] = []
