@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A product page path: exactly "/products/" then ASCII digits, anything after.
 PRODUCT_PATH = r"^/products/([0-9]+)"
 # A product id or list element: "prod_" then ASCII digits only.
-PRODUCT_ID = r"^prod_([0-9]+)$"
+PRODUCT_ID = r"^prod_([0-9]+)\z"
 
 
 def _col(c) -> Column:

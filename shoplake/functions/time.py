@@ -112,7 +112,7 @@ def parse_message_time(text) -> Column:
     """
     text = _col(text)
     iso = F.regexp_extract(
-        text, r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d+)?(Z|\+00:00)?$", 0
+        text, r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d+)?(Z|\+00:00)?\z", 0
     )
     iso_main = F.regexp_extract(text, r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})", 0)
     frac = F.regexp_extract(text, r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.(\d+)", 1)
@@ -120,6 +120,6 @@ def parse_message_time(text) -> Column:
     iso_ts = F.try_to_timestamp(
         F.concat(iso_main, F.lit("."), frac6), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     )
-    dotted = F.regexp_extract(text, r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}$", 0)
+    dotted = F.regexp_extract(text, r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}\z", 0)
     dotted_ts = F.try_to_timestamp(dotted, F.lit("dd.MM.yyyy HH:mm"))
     return F.when(iso != "", iso_ts).when(dotted != "", dotted_ts)

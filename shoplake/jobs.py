@@ -13,7 +13,6 @@ Each function returns a DataFrame with the job's published columns.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +45,7 @@ SOURCES = tuple(SOURCE_SCHEMAS)
 DEFAULT_REFRESH_DAY = dt.date(2025, 3, 31)
 
 _lock = threading.Lock()
-_built: dict[tuple[str, str], Warehouse] = {}
+_built: dict[tuple, Warehouse] = {}
 
 
 def _sources(spark: SparkSession, source_dir: str, names=SOURCES) -> dict[str, DataFrame]:
@@ -71,10 +70,24 @@ def build_warehouse(spark: SparkSession, source_dir: str, label: str = "warehous
     return wh
 
 
+def _files(spark: SparkSession, source_dir: str) -> tuple:
+    """Name, size and time of every export file, so that changed exports are loaded anew."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for source in SOURCES:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{source}.parquet")
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            f = files.next()
+            found.append((f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse built from ``source_dir`` in this application (built on first use)."""
     configure(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), _files(spark, source_dir))
     with _lock:
         wh = _built.get(key)
         if wh is None or not wh.exists("mart_support_metrics"):

@@ -46,8 +46,19 @@ class Warehouse:
 
     # -- reads ---------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
-        """Read a stored table; partition columns come back as columns."""
-        return self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+        """Read a stored table; partition columns come back as columns.
+
+        A table without rows has no files to take the columns from, so these
+        come from the schema that was stored with its first write.
+        """
+        reader = self.spark.read.option("basePath", self.path(table))
+        if self.exists(table) and not self._has_data_files(self.path(table)):
+            reader = reader.schema(self.spark.read.parquet(f"{self.root}/_schemas/{table}").schema)
+        return reader.parquet(self.path(table))
+
+    def _store_schema(self, df: DataFrame, table: str) -> None:
+        if not self.exists(f"_schemas/{table}"):
+            df.limit(0).coalesce(1).write.parquet(f"{self.root}/_schemas/{table}")
 
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
@@ -55,6 +66,7 @@ class Warehouse:
     # -- writes --------------------------------------------------------------
     def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Replace a table's whole contents (staging reloads, recomputed dimensions)."""
+        self._store_schema(df, table)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -62,6 +74,7 @@ class Warehouse:
 
     def append(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Append rows; partitions (quarters) are created on demand."""
+        self._store_schema(df, table)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -75,6 +88,7 @@ class Warehouse:
         first written to a scratch folder, then the touched partitions are
         overwritten from it.
         """
+        self._store_schema(df, table)
         scratch = self.scratch_path(table)
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(scratch)
         if not self._has_data_files(scratch):
@@ -114,7 +128,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(scratch)
-        staged = self.spark.read.option("basePath", scratch).parquet(scratch)
+        staged = self.spark.read.option("basePath", scratch).schema(df.schema).parquet(scratch)
         self.replace(staged, table, partition_by)
         self.remove_scratch(scratch)
 

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.components import connected_components
+from shoplake.operators.scratch import materialize
+
 DAMPING = 0.85
 # Iterations run between convergence checks and lineage cuts.  Each iteration
 # reads the previous ranks twice (flow and dangling mass), so the unchecked
@@ -40,78 +43,54 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-9, max_iter: in
     """PageRank with damping 0.85; dangling nodes spread their rank evenly.
 
     rank(p) = 0.15/N + 0.85 (sum over edges q->p of rank(q) w(q,p)/W(q)
-    + sum over nodes q without out-edges of rank(q)/N), iterated from the
-    uniform vector until the largest relative change in a round is below
-    ``tol``.  Columns: ``page, rank``.
+    + sum over nodes q without out-edges of rank(q)/N).  What dangling nodes
+    spread adds the same amount to every page, and that only scales the
+    solution.  So the ranks are iterated without it, until the largest relative
+    change in a round is below ``tol``, and divided by their sum at the end.
+    Raises if they have not settled after ``max_iter`` steps.  Columns:
+    ``page, rank``.
     """
-    n = nodes.count()
-    if n == 0:
+    if nodes.isEmpty():
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
-    norm = norm.checkpoint()
-    has_out = out_w.select(F.col("src").alias("page"), F.lit(True).alias("has_out"))
-    base = nodes.join(has_out, "page", "left").select("page", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    ranks = base.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    it = 0
-    while it < max_iter:
+    norm = materialize(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")), "page-moves")
+    ranks = materialize(nodes.withColumn("rank", F.lit(1.0)), "page-ranks")
+    for _ in range(-(-max_iter // ROUND)):
         prev = ranks
         for _ in range(ROUND):
-            # The dangling mass is one number: a scalar subquery, computed once per iteration.
-            dangling = ranks.filter(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            flow = norm.join(ranks.select(F.col("page").alias("src"), "rank"), "src").groupBy("dst").agg(
+            flow = norm.join(ranks.withColumnRenamed("page", "src"), "src").groupBy(F.col("dst").alias("page")).agg(
                 F.sum(F.col("p") * F.col("rank")).alias("in_rank")
             )
-            ranks = base.join(flow.withColumnRenamed("dst", "page"), "page", "left").select(
-                "page",
-                "has_out",
-                ((1 - DAMPING) / n + DAMPING * (F.coalesce(F.col("in_rank"), F.lit(0.0)) + dangling / n)).alias("rank"),
+            ranks = nodes.join(flow, "page", "left").select(
+                "page", (1 - DAMPING + DAMPING * F.coalesce(F.col("in_rank"), F.lit(0.0))).alias("rank")
             )
-            it += 1
-        ranks = ranks.checkpoint()
-        change = ranks.alias("a").join(prev.alias("b"), "page").agg(
-            F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("b.rank"))
-        ).first()[0]
-        if change is not None and change < tol:
-            break
-    return ranks.select("page", "rank")
+        ranks = materialize(ranks, "page-ranks")
+        change, total = ranks.alias("a").join(prev.alias("b"), "page").agg(
+            F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("b.rank")), F.sum("a.rank")
+        ).first()
+        if change < tol:
+            return ranks.select("page", (F.col("rank") / total).alias("rank"))
+    raise RuntimeError(f"page ranks still change by {change:.1e} after {max_iter} steps")
 
 
-def user_product_components(fact_reviews: DataFrame, max_iter: int = 100) -> DataFrame:
+def user_product_components(fact_reviews: DataFrame) -> DataFrame:
     """Connected groups of users linked through the products they reviewed.
 
-    Min-label propagation over the bipartite user-product graph: every user
-    starts with its own id as label, a product takes the smallest label of
-    its reviewers, a user the smallest label of its products, until no label
-    changes.  The label of a component is then its smallest user id.  The
-    per-product minimum is a partial aggregation, so a product reviewed by a
-    large share of users costs one partial result per task.
+    The label of a component is its smallest user id: users sort before
+    products, so the least node of every component is a user.
     """
-    edges = fact_reviews.select("user_id", "product_id").filter(
-        F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
-    ).distinct().checkpoint()
-    users = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_iter):
-        product_labels = edges.join(users, "user_id").groupBy("product_id").agg(F.min("label").alias("plabel"))
-        via = edges.join(product_labels, "product_id").groupBy("user_id").agg(F.min("plabel").alias("nlabel"))
-        updated = users.join(via, "user_id", "left").select(
-            "user_id", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-            (F.col("nlabel") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.filter("_changed").count()
-        users = updated.drop("_changed")
-        if changed == 0:
-            break
-    product_labels = edges.join(users, "user_id").groupBy("product_id").agg(F.min("label").alias("label"))
-    sizes_u = users.groupBy("label").agg(F.count(F.lit(1)).alias("component_users"))
-    sizes_p = product_labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_products"))
-    return (
-        users.join(sizes_u, "label")
-        .join(sizes_p, "label", "left")
-        .select(
-            "user_id",
-            F.col("label").alias("component"),
-            F.col("component_users").cast("long").alias("component_users"),
-            F.coalesce(F.col("component_products"), F.lit(0)).cast("long").alias("component_products"),
-        )
+    edges = fact_reviews.select(
+        F.concat(F.lit("0"), "user_id").alias("a"), F.concat(F.lit("1"), "product_id").alias("b")
+    )
+    nodes = materialize(connected_components(edges), "components")
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(F.col("node").startswith("0")).alias("component_users"),
+        F.count_if(F.col("node").startswith("1")).alias("component_products"),
+    )
+    named = nodes.filter(F.col("node").startswith("0")).join(sizes, "component")
+    return named.select(
+        F.expr("substr(node, 2)").alias("user_id"),
+        F.expr("substr(component, 2)").alias("component"),
+        "component_users",
+        "component_products",
     )

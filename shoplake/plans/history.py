@@ -92,7 +92,7 @@ def moderation_decision_latency(reviews: DataFrame) -> DataFrame:
         micros_between(F.col("d.submitted_at"), F.col("d.exported_at")).alias("_us"),
     ).filter("_us IS NOT NULL")
     per = waits.groupBy("moderation_status").agg(
-        F.count(F.lit(1)).alias("documents"), F.sum("_us").alias("_sum"), F.max("_us").alias("_max")
+        F.count(F.lit(1)).alias("documents"), F.sum(F.col("_us").cast("decimal(28,0)")).alias("_sum"), F.max("_us").alias("_max")
     )
     return per.select(
         "moderation_status",

@@ -80,7 +80,7 @@ def near_duplicate_reviews(fact_reviews: DataFrame, min_similarity: float = MIN_
     texts = fact_reviews.filter(F.col("review_text").rlike(r"(?U)\S")).select(
         "review_id", shingles(F.col("review_text")).alias("sh")
     )
-    texts = texts.withColumn("set_id", F.xxhash64(F.to_json(F.col("sh"))))
+    texts = texts.withColumn("set_id", F.md5(F.to_json(F.col("sh"))))
     sets = texts.groupBy("set_id").agg(F.first("sh").alias("sh"))
     banded = band_keys(signatures(sets))
     a = banded.select(F.col("set_id").alias("a"), "band", "bucket")

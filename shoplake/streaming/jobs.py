@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators.merge import absent_rows, upsert_replace
 from shoplake.operators.quality import is_valid, validate
+from shoplake.operators.scratch import materialize
 from shoplake.operators.storage import Warehouse
 from shoplake.plans import facts, marts, staging
 from shoplake.tables import ENGAGEMENT_KEY, FACT_SESSIONS, QUARTER, SESSIONS, SOURCE_SCHEMAS, TICKETS
@@ -156,14 +157,15 @@ def ticket_state_batch(batch: DataFrame, wh: Warehouse) -> None:
     if stored is not None:
         touched_ids = touched_ids.unionByName(stored.join(newer.select("_id"), "_id", "left_semi").select("ticket_id"))
     touched_ids = touched_ids.filter(F.col("ticket_id").isNotNull()).distinct().checkpoint()
-    docs = upsert_replace(stored, newer, ["_id"])
-    wh.replace_via_scratch(docs, TICKET_DOCS)
-    docs = wh.read(TICKET_DOCS)
+    docs = materialize(upsert_replace(stored, newer, ["_id"]), "ticket-documents")
     restaged = staging.stage_classified(docs.join(touched_ids, "ticket_id", "left_semi"), TICKETS)
     current = wh.read_or_none(TICKETS.table)
     kept = current.join(touched_ids, "ticket_id", "left_anti") if current is not None else None
     result = restaged if kept is None else kept.unionByName(restaged.select(*kept.columns))
     wh.replace_via_scratch(result, TICKETS.table)
+    # The document states go last: a batch that is replayed after a stop before
+    # this point still finds its documents newer and stages them again.
+    wh.replace(docs, TICKET_DOCS)
 
 
 def stream_ticket_current_state(stream: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
