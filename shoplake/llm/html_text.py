@@ -16,6 +16,7 @@ table gives an empty result.  Only ``page_id`` and ``html`` are read.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -65,10 +66,14 @@ def parse(html: str) -> Node:
     """The tree of a page; text is kept as strings between the elements."""
     root = Node("")
     open_ = [root]
+    held: Counter[str] = Counter()  # open elements by tag: most tags have nothing to close
 
     def close(tags: set[str], within: set[str]) -> None:
+        if not any(held[t] for t in tags):
+            return
         for k in range(len(open_) - 1, 0, -1):
             if open_[k].tag in tags:
+                held.subtract(n.tag for n in open_[k:])
                 del open_[k:]
                 return
             if open_[k].tag in within:
@@ -85,7 +90,7 @@ def parse(html: str) -> Node:
         at = found.end()
         if raw_end:
             raw_end = None
-            open_.pop()
+            held[open_.pop().tag] -= 1
             continue
         if not found[2]:
             continue
@@ -99,12 +104,11 @@ def parse(html: str) -> Node:
             close({"p"}, SCOPE | {"button"})
         node = Node(tag, found[3])
         open_[-1].children.append(node)
-        if tag not in VOID and not found[3].endswith("/"):
+        if tag not in VOID:  # a slash at the end of a tag closes nothing else
             open_.append(node)
+            held[tag] += 1
             if tag in RAW:
                 raw_end = re.compile(rf"(?i)</{tag}\s*>")
-        elif tag not in VOID and tag not in ("svg", "math"):
-            open_.append(node)  # a slash closes only void elements
 
 
 class Page:
