@@ -206,7 +206,8 @@ def event_window_batch(batch: DataFrame, wh: Warehouse, batch_id: int, window: s
     Rows with no time are ignored; a row whose window ends at or before its
     export's watermark is dropped; of the rest, only the first arrival of an
     event id counts (earliest export, then smallest ``_id``), and an event id
-    counted in an earlier batch is not counted again.  Counted rows of a batch
+    counted in an earlier batch is not counted again (NULL is an id like any
+    other).  Counted rows of a batch
     are rewritten under the batch id, so a replayed batch is idempotent.
     """
     rows = batch.filter(F.col("timestamp").isNotNull()).persist()
@@ -218,8 +219,8 @@ def event_window_batch(batch: DataFrame, wh: Warehouse, batch_id: int, window: s
     first = _first_arrivals(kept, ["event_id"])
     counted = wh.read_or_none(COUNTED_EVENTS)
     if counted is not None:
-        earlier = counted.filter(F.col("batch_id") < batch_id).select("event_id")
-        first = first.join(earlier, "event_id", "left_anti")
+        earlier = counted.filter(F.col("batch_id") < batch_id).select(F.col("event_id").alias("_counted"))
+        first = first.join(earlier, F.col("event_id").eqNullSafe(F.col("_counted")), "left_anti")
     out = first.select(
         "event_id",
         "event_type",
@@ -234,8 +235,17 @@ def event_window_batch(batch: DataFrame, wh: Warehouse, batch_id: int, window: s
     rows.unpersist()
 
 
-def stream_event_windows(stream: DataFrame, wh: Warehouse, checkpoint: str, window: str) -> StreamingQuery:
-    return run_to_end(stream, lambda b, i: event_window_batch(b, wh, i, window), checkpoint)
+def stream_event_windows(
+    stream: DataFrame, wh: Warehouse, checkpoint: str, window: str, alerts: bool = False
+) -> StreamingQuery:
+    """Count events per window; with ``alerts``, also write the alerts of windows as they close."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        event_window_batch(batch, wh, batch_id, window)
+        if alerts:
+            write_closed_alerts(wh, batch_id)
+
+    return run_to_end(stream, handle, checkpoint)
 
 
 def hourly_counts(wh: Warehouse) -> DataFrame:
@@ -248,12 +258,43 @@ def hourly_counts(wh: Warehouse) -> DataFrame:
 # Alert rule: a window with at least this many events and this share of errors.
 ALERT_MIN_EVENTS = 20
 ALERT_ERROR_SHARE = 0.30
+ALERTS = "stream_error_alerts"
 
 
-def error_spike_alerts(wh: Warehouse) -> DataFrame:
+def _spikes(counted: DataFrame) -> DataFrame:
     """Windows whose counted events are many enough and at least 30% errors."""
-    per = wh.read(COUNTED_EVENTS).groupBy("window_start", "window_end").agg(
+    per = counted.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "error").alias("errors")
     )
     return per.filter((F.col("events") >= ALERT_MIN_EVENTS) & (F.col("errors") * 10 >= F.col("events") * 3))
 
+
+def _watermark(wh: Warehouse, before_batch: int | None = None) -> dt.datetime | None:
+    """The watermark that the batches so far (or those before one) set for the next."""
+    state = wh.read_or_none(EVENT_TIME_STATE)
+    if state is None:
+        return None
+    if before_batch is not None:
+        state = state.filter(F.col("batch_id") < before_batch)
+    latest = state.agg(F.max("max_time")).first()[0]
+    return None if latest is None else latest - WATERMARK_DELAY
+
+
+def write_closed_alerts(wh: Warehouse, batch_id: int) -> None:
+    """Write the alerts of the windows that this batch's event times close.
+
+    No later row can enter a closed window, so an alert never changes.  Alerts
+    are stored under the batch id, so a replayed batch writes the same ones.
+    """
+    closed, closing = _watermark(wh, batch_id), _watermark(wh, batch_id + 1)
+    ended = F.lit(False) if closing is None else F.col("window_end") <= F.lit(closing)
+    if closed is not None:
+        ended = ended & (F.col("window_end") > F.lit(closed))
+    wh.replace_partition(_spikes(wh.read(COUNTED_EVENTS).filter(ended)), ALERTS, "batch_id", str(batch_id))
+
+
+def error_spike_alerts(wh: Warehouse) -> DataFrame:
+    """The alerts given so far, and those that the windows still open would give if they closed now."""
+    counted, closed = wh.read(COUNTED_EVENTS), _watermark(wh)
+    still_open = counted if closed is None else counted.filter(F.col("window_end") > F.lit(closed))
+    return wh.read(ALERTS).drop("batch_id").unionByName(_spikes(still_open))
