@@ -529,7 +529,7 @@ def stream_event_counts_windowed(spark, source_dir):
 def stream_error_spike_alerts(spark, source_dir):
     """15-minute windows where errors make up an unusual share of traffic."""
     streaming, wh, stream, cp = _stream_run(spark, source_dir, "event_logs", "stream-error-alerts")
-    streaming.stream_event_windows(stream, wh, cp, "15 minutes")
+    streaming.stream_event_windows(stream, wh, cp, "15 minutes", alerts=True)
     return streaming.error_spike_alerts(wh)
 
 

@@ -19,11 +19,3 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str] = ("_i
     """
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc() for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
-def rank_within_key(df: DataFrame, key: Sequence[str], order: Sequence[str] = ("_id",)) -> DataFrame:
-    """Add ``key_rank`` (1 for the kept row) and ``key_docs`` (rows sharing the key)."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc() for c in order])
-    return df.withColumn("key_rank", F.row_number().over(w)).withColumn(
-        "key_docs", F.count(F.lit(1)).over(Window.partitionBy(*key))
-    )

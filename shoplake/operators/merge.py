@@ -21,15 +21,20 @@ REPLACE = "replace"
 ADD = "add"
 
 
-def absent_rows(batch: DataFrame, target: DataFrame | None, key: Sequence[str]) -> DataFrame:
+def absent_rows(
+    batch: DataFrame, target: DataFrame | None, key: Sequence[str], partition: str | None = None
+) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``target`` (a left anti join).
 
-    A rerun of the same batch finds every key stored and adds nothing.  When
-    the key holds the storage partition column, Spark prunes the stored side
-    to the batch's partitions at run time.
+    A rerun of the same batch finds every key stored and adds nothing.  With
+    ``partition``, a storage partition column that is part of the key, only the
+    stored partitions that the batch touches are read.
     """
     if target is None:
         return batch
+    if partition is not None:
+        touched = [r[0] for r in batch.select(partition).distinct().collect()]  # bounded by the calendar
+        target = target.filter(F.col(partition).isin([p for p in touched if p is not None]))
     return batch.join(target.select(*key).distinct(), list(key), "left_anti")
 
 

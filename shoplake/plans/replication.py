@@ -24,11 +24,12 @@ from shoplake.operators.quality import is_valid
 from shoplake.operators.storage import Warehouse
 from shoplake.plans import dimensions, facts, marts, staging
 from shoplake.tables import (
-    ALL_STAGING,
     ENGAGEMENT_KEY,
     FACTS,
     QUARTER,
+    RECOMMENDATIONS,
     REPLICATED,
+    SOURCE_SCHEMAS,
     SUPPORT_KEY,
     FactSpec,
     StagingSpec,
@@ -137,7 +138,7 @@ def transform_staging_to_facts(
         rows, refused = _fact_batch(wh, spec)
         target = wh.read_or_none(spec.table)
         before = target.count() if target is not None else 0
-        new = absent_rows(rows, target, facts.storage_key(spec))
+        new = absent_rows(rows, target, facts.storage_key(spec), QUARTER if spec.quarter_of else None)
         wh.append(_stamp(new, "_loaded_at", run_ts), spec.table, facts.partition_columns(spec))
         refused_rows = refused.select(
             F.lit(spec.table).alias("table_name"),
@@ -189,6 +190,8 @@ def _merge_into_mart(
 ) -> None:
     quarters = _touched_quarters(batch)
     if not quarters:
+        if not wh.exists(table):
+            wh.replace(batch, table, [QUARTER])
         return
     stored = wh.read_or_none(table)
     if stored is not None:
@@ -243,10 +246,28 @@ def stage_recommendations(
     spark: SparkSession, sources: Mapping[str, DataFrame], wh: Warehouse, run_ts: dt.datetime | None = None
 ) -> DataFrame:
     """Load the recommendation lists, a staging table the nightly load leaves out."""
-    rec = [s for s in ALL_STAGING if s.source == "user_recommendations"]
-    return extract_load_staging(spark, sources, wh, rec, run_ts)
+    report = extract_load_staging(spark, sources, wh, [RECOMMENDATIONS], run_ts)
+    staging.check_rec_ids(wh.read(RECOMMENDATIONS.table))
+    return report
 
 
 def build_dim_products(wh: Warehouse, run_ts: dt.datetime | None = None) -> None:
     run_ts = run_ts or run_timestamp()
     wh.replace(_stamp(dimensions.dim_products(wh.read("fact_reviews")), "_updated_at", run_ts), "dim_products")
+
+
+def init_warehouse(spark: SparkSession, wh: Warehouse) -> None:
+    """Create every table of an empty warehouse, with its columns and types but no rows.
+
+    The tables come from loading exports without documents, so their columns
+    are those of every later load.  A warehouse that has tables is refused,
+    because a load would empty its staging.
+    """
+    if any(wh.exists(s.table) for s in (*REPLICATED, RECOMMENDATIONS)):
+        raise ValueError(f"the warehouse has tables already: {wh.root}")
+    nothing = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
+    replicate(spark, nothing, wh)
+    stage_recommendations(spark, nothing, wh)
+    build_dim_products(wh)
+    refresh_engagement_mart(wh)
+    refresh_support_mart(wh)

@@ -197,7 +197,7 @@ def reconcile_counts(entities: Sequence[tuple[str, DataFrame, DataFrame, DataFra
         counted = [
             (classified, "documents", F.count(F.lit(1))),
             (classified, "rejected", F.count_if(F.size(REASONS) > 0)),
-            (losers, "deduplicated", F.count(F.lit(1))),
+            (losers, "deduplicated", F.coalesce(F.sum("losers"), F.lit(0))),
             (staged, "staged", F.count(F.lit(1))),
             (refused, "fact_rejected", F.count(F.lit(1))),
             (facts, "facts", F.count(F.lit(1))),

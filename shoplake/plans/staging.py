@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.dedup import first_per_key, rank_within_key
+from shoplake.operators.dedup import first_per_key
 from shoplake.operators.documents import current_documents
 from shoplake.operators.quality import REASONS, is_valid, validate
 from shoplake.tables import RECOMMENDATIONS, StagingSpec
@@ -55,11 +55,18 @@ def rec_id():
     """Surrogate id of a recommendation list: a 64-bit hash of its key.
 
     It depends on ``(user_id, last_updated)`` only, so it is the same in every
-    run and for every input; uniqueness is checked by the duplicate-key rule.
+    run and for every input; :func:`check_rec_ids` makes sure that it is unique.
     """
     return F.xxhash64("user_id", "last_updated").alias("rec_id")
 
 
+def check_rec_ids(staged: DataFrame) -> None:
+    """Raise if two recommendation lists have the same ``rec_id``."""
+    clash = staged.groupBy("rec_id").count().filter("count > 1").first()
+    if clash is not None:
+        raise ValueError(f"{clash['count']} recommendation lists share rec_id {clash['rec_id']}")
+
+
 def key_text(spec: StagingSpec):
     """The business key as one text value (columns joined by a comma)."""
     if len(spec.key) == 1:
@@ -95,6 +102,5 @@ def duplicate_keys(classified: DataFrame, spec: StagingSpec) -> DataFrame:
 
 
 def dedup_losers(classified: DataFrame, spec: StagingSpec) -> DataFrame:
-    """Valid current documents not staged because another holds the key."""
-    ranked = rank_within_key(valid_documents(classified), spec.key)
-    return ranked.filter("key_rank > 1")
+    """Per key, the number of ``losers``: valid documents not staged because another holds the key."""
+    return valid_documents(classified).groupBy(*spec.key).agg((F.count(F.lit(1)) - 1).alias("losers"))
