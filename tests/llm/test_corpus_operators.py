@@ -67,6 +67,24 @@ def test_near_duplicates_and_their_survivors(spark, corpus):
     assert ids == [*range(30), 300, 301, 302, 303, 305, 306, None]
 
 
+def reworded(rng, text, n):
+    words = text.split()
+    for k in rng.sample(range(len(words)), n):
+        words[k] = f"changed{rng.randrange(10**9)}"
+    return " ".join(words)
+
+
+def test_near_duplicates_that_are_just_similar_enough(spark):
+    rng = random.Random(13)
+    texts = [prose(rng, 5 + i % 20) for i in range(200)] + [prose(rng, 200) for _ in range(100)]
+    pairs = [" ".join([*w[: len(w) // 2], "changed", *w[len(w) // 2 + 1 :]]) for w in map(str.split, texts[:200])]
+    pairs += [reworded(rng, t, 40) for t in texts[200:]]
+    rows = [(i, t, "s") for i, t in enumerate(texts + pairs)]
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(documents(spark, rows)).collect()}
+    assert [got[300 + i] for i in range(200)] == list(range(200))
+    assert sum(got[300 + i] == i for i in range(200, 300)) >= 98
+
+
 def test_banded_alignment_equals_the_full_table():
     def distance(a, b):
         row = list(range(len(b) + 1))
