@@ -67,6 +67,24 @@ def test_near_duplicates_and_their_survivors(spark, corpus):
     assert ids == [*range(30), 300, 301, 302, 303, 305, 306, None]
 
 
+def similar_groups(texts):
+    """The least index of each text's group, by comparing all pairs."""
+    number = {}
+    words = [np.array([number.setdefault(w, len(number)) for w in t.split()], np.uint64) for t in texts]
+    held = np.zeros((len(texts), len(number)), np.float32)
+    for i, w in enumerate(words):
+        held[i, w.astype(np.int64)] = 1
+    size = np.array([len(w) for w in words])
+    least = 0.8 * size - (size - held.sum(1))  # different words that a similar text shares
+    group = list(range(len(texts)))
+    for i, j in zip(*np.nonzero(np.triu(held @ held.T >= least[:, None] - 1e-3, 1)), strict=True):
+        limit = max(len(words[i]), len(words[j])) // 5
+        if group[i] != group[j] and edit_distance_within(words[i], words[j], limit) is not None:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    return group
+
+
 def reworded(rng, text, n):
     words = text.split()
     for k in rng.sample(range(len(words)), n):
@@ -74,6 +92,17 @@ def reworded(rng, text, n):
     return " ".join(words)
 
 
+def test_near_duplicates_around_a_common_passage(spark):
+    rng = random.Random(12)
+    passage = prose(rng, 75)
+    texts = [f"{prose(rng, 12)} {passage} {prose(rng, 13)}" for _ in range(1000)]
+    texts += [reworded(rng, t, 10 + k % 11) for k, t in enumerate(texts[:150])]
+    texts += [f"{passage} {prose(rng, 10)}"] + [f"{prose(rng, 8)} {passage} {prose(rng, 9)}" for _ in range(20)]
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(documents(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    expected = similar_groups(texts)
+    assert [got[i] for i in range(len(texts))] == expected and len(set(expected)) < len(texts) - 150
+
+
 def test_near_duplicates_that_are_just_similar_enough(spark):
     rng = random.Random(13)
     texts = [prose(rng, 5 + i % 20) for i in range(200)] + [prose(rng, 200) for _ in range(100)]
