@@ -114,6 +114,14 @@ def test_near_duplicates_that_are_just_similar_enough(spark):
     assert sum(got[300 + i] == i for i in range(200, 300)) >= 98
 
 
+def test_near_duplicates_keep_rows_without_an_id(spark):
+    path = new_run_folder(spark, "test-null-ids")
+    rows = [(None, None, "s"), (None, "a b c", "s"), (None, "a b c", "s"), (1, None, "s"), (2, "d e f", "s")]
+    documents(spark, rows).write.parquet(f"{path}/documents.parquet")
+    got = [tuple(r) for r in near_duplicates.near_duplicate_documents(spark, path).collect()]
+    assert sorted(got, key=str) == sorted([(None, None, 1), (None, None, 2), (None, None, 2), (1, 1, 1), (2, 2, 1)], key=str)
+
+
 def test_banded_alignment_equals_the_full_table():
     def distance(a, b):
         row = list(range(len(b) + 1))
