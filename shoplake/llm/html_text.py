@@ -49,9 +49,11 @@ IMPLIED = {
 }
 SCOPE = {"table", "td", "th", "caption", "html"}  # an end tag does not close elements outside of these
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.S)
-HIDDEN = re.compile(r"""(?i)\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""")
-NUMBER = re.compile(r"""(?i)\b(start|colspan)\s*=\s*["']?(\d{1,4})""")
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>|<[!?][^>]*+>""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+USED = re.compile(r"(?i)hidden|style|start|colspan")  # most tags have none of these attributes
+SHOWN = re.compile(r"(?i)(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)")
+NUMBER = re.compile(r"\s*(\d{1,4})")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -111,6 +113,23 @@ def parse(html: str) -> Node:
                 raw_end = re.compile(rf"(?i)</{tag}\s*>")
 
 
+def attributes_of(node: Node) -> dict[str, str]:
+    """The attributes of an element by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    if USED.search(node.attributes):
+        for name, *values in ATTRIBUTE.findall(node.attributes):
+            found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def hidden(attributes: dict[str, str]) -> bool:
+    """Whether an element is hidden by its own attributes; of repeated styles the last counts."""
+    if "hidden" in attributes and attributes["hidden"].lower() != "until-found":
+        return True
+    style = {k.lower(): v.lower() for k, v in SHOWN.findall(attributes.get("style", ""))}
+    return style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 class Page:
     """Text with pending white space: breaks appear only once more text follows."""
 
@@ -174,9 +193,12 @@ def render(root: Node) -> str:
             continue
         tag = node.tag
         if enter:
-            if tag in UNSEEN or (node.attributes and HIDDEN.search(node.attributes)):
+            if tag in UNSEEN:
+                continue
+            attributes = attributes_of(node) if node.attributes else {}
+            if attributes and hidden(attributes):
                 continue
-            numbers = {k.lower(): int(v) for k, v in NUMBER.findall(node.attributes)} if node.attributes else {}
+            numbers = {k: int(v[1]) for k in ("start", "colspan") if (v := NUMBER.match(attributes.get(k, "")))}
             if tag == "br":
                 page.breaks, page.space = page.breaks + 1, False
                 continue

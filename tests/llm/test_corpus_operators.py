@@ -289,6 +289,16 @@ def test_pages_are_laid_out(spark):
     assert {r.page_id: r.text for r in html_text.rendered(pages).collect()} == {1: expected, 2: None, 3: "", 4: "a < b"}
 
 
+def test_only_hidden_elements_are_left_out():
+    seen = ['style="overflow:hidden"', 'aria-hidden="true"', 'class="visually-hidden"', 'title="hidden gems"', 'href="/hidden/"',
+            "title=Bob's", 'style="backface-visibility: hidden"', 'style="display:none;display:block"', 'title="a > b"', "data-x = 'hidden'",
+            "hidden=until-found"]
+    for attributes in seen:
+        assert html_text.visible_text(f"<div {attributes}>text</div><p title='x'>more</p>") == "text\n\nmore", attributes
+    for attributes in ("hidden", 'HIDDEN=""', "id=x hidden", "style='color:red; Display : none'", "style=visibility:hidden", 'title="a" hidden="hidden"'):
+        assert html_text.visible_text(f"<div {attributes}>text</div><p title='x'>more</p>") == "more", attributes
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
