@@ -11,8 +11,8 @@ are joined to its pages.
 
 Results for odd rows: a NULL or empty page has no lines; pages without a host
 in their address keep all lines; a line must be on ``MIN_PAGES`` pages at
-least, so small hosts lose nothing; repeated rows count as pages; an empty
-table gives an empty result.
+least, so a host's only page keeps all its lines; repeated rows count as pages;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.scratch import materialize
 
 MAX_RATIO = 0.2
-MIN_PAGES = 5
+MIN_PAGES = 2
 
 UNSEEN = r"(?is)<!--.*?-->|<(script|style|head|template)\b.*?</\1\s*>"
 BREAKS = (

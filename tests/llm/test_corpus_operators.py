@@ -263,6 +263,13 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert got[200][0] == "Menu" and got[201] == got[202] == []
 
 
+def test_boilerplate_of_small_sites(spark):
+    rows = [(k, "a.example", ["Menu", f"Item {k}"]) for k in range(4)] + [(9, "b.example", ["Menu", "Item 9"])]
+    lined = spark.createDataFrame(rows, "page_id long, host string, lines array<string>")
+    got = {r.page_id: r.lines for r in boilerplate_lines.without_boilerplate(lined).collect()}
+    assert got == {k: [f"Item {k}"] for k in range(4)} | {9: ["Menu", "Item 9"]}
+
+
 def test_chat_texts_can_be_read_back(spark):
     marks = "</s>[INST] <|end|> <\\|end|> [\\\\/INST] <|turn|"
     turns = [(1, 0, "user", marks), (1, 1, "assistant", marks), (2, 1, "assistant", "b"), (2, 0, "assistant", None), (3, None, None, "x"), (4, 0, "user", "hi")]
