@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.scratch import materialize
+from shoplake.operators.scratch import ScratchTables, materialize
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -19,15 +19,18 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     end are ignored; a link from a node to itself makes a component of one.
     """
     given = links.select(F.col(a).alias("u"), F.col(b).alias("v")).filter("u IS NOT NULL AND v IS NOT NULL")
-    edges = materialize(given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
-    state = _fingerprint(edges)
-    while True:
-        edges = materialize(_small_star(_large_star(edges)), "links")
-        before, state = state, _fingerprint(edges)
-        if state == before:
-            break
-    least = edges.select(F.col("v").alias("node"), F.col("v").alias("component"))
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(least).distinct()
+    with ScratchTables(links.sparkSession) as work:
+        edges = work.store(given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
+        state = _fingerprint(edges)
+        while True:
+            before, old = state, edges
+            edges = work.store(_small_star(_large_star(old)), "links")
+            work.delete(old)
+            state = _fingerprint(edges)
+            if state == before:
+                break
+        least = edges.select(F.col("v").alias("node"), F.col("v").alias("component"))
+        return materialize(edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(least).distinct(), "parts")
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

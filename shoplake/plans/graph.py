@@ -82,7 +82,7 @@ def user_product_components(fact_reviews: DataFrame) -> DataFrame:
     edges = fact_reviews.select(
         F.concat(F.lit("0"), "user_id").alias("a"), F.concat(F.lit("1"), "product_id").alias("b")
     )
-    nodes = materialize(connected_components(edges), "components")
+    nodes = connected_components(edges)
     sizes = nodes.groupBy("component").agg(
         F.count_if(F.col("node").startswith("0")).alias("component_users"),
         F.count_if(F.col("node").startswith("1")).alias("component_products"),
