@@ -14,6 +14,7 @@ ids come first; an empty table gives no rows.  Other columns are not read.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +32,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 CHUNK_IDS = 1 << 19
 KNOWN_WORDS = 1_000_000
+# Texts that show whether a tokenizer works piece by piece, as the encoder needs it to.
+PROBES = ("The END of it,  and\tmore.\nNew line", "Ünder-way 3.14, (x) a.b don't \u00a0 \U0001f600!", "<|endoftext|> A <|b|>")
 
 CHUNKS = (
     "shard int, chunk int, ids_before long, n_ids long, doc_ids array<long>, lengths array<long>, "
@@ -53,27 +56,45 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each task
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        for text in PROBES:
+            if self.encode([text.encode()])[0] != np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes():
+                raise ValueError(f"the tokenizer does not encode {text!r} piece by piece: {path}")
 
     def _learn(self, pieces: list[bytes]) -> None:
         for lo in range(0, len(pieces), 4096):
             some = pieces[lo : lo + 4096]
             found = self.tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found, strict=True))
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, found, strict=True))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         # Special tokens are spelled with "<|" and keep their case.
         pieces = [(t if b"<|" in t else t.lower()).split() for t in texts]
         known = self.known
-        new = {w for p in pieces for w in p if w not in known}
+        out: list[bytes | None] = []
+        for p in pieces:
+            try:
+                out.append(b"".join(map(known.__getitem__, p)))
+            except KeyError:
+                out.append(None)
+        later = [i for i, x in enumerate(out) if x is None]
+        if later:
+            self._learn_all({w for i in later for w in pieces[i]})
+            for i in later:
+                out[i] = b"".join(map(known.__getitem__, pieces[i]))
+        return out
+
+    def _learn_all(self, words: set[bytes]) -> None:
+        """Make sure that all these pieces are known."""
+        known = self.known
+        new = {w for w in words if w not in known}
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
-            new = {w for p in pieces for w in p}
+            new = words
         ended = {w for w in new if w[-1] in b".," and w[-2:-1].isalpha()}
         plain = (new - ended) | {w[:-1] for w in ended} | {w[-1:] for w in ended}
         self._learn([w for w in plain if w not in known])
         known.update((w, known[w[:-1]] + known[w[-1:]]) for w in ended)
-        return [b"".join(map(known.__getitem__, p)) for p in pieces]
 
 
 @lru_cache(maxsize=1)
