@@ -16,8 +16,11 @@ With 12 hashes kept and 3 found, an item of which exactly 0.8 is contained is
 missed with a probability below one in 100,000; items of up to 12 runs are
 looked up in full.
 
-Results for odd rows: NULL and empty texts contain nothing; an item of fewer
-than five words has no runs and is never found; copies and rows with equal or
+An item of fewer than five words is one run: it is contained where its words
+stand together.
+
+Results for odd rows: NULL and empty texts contain nothing; an item without
+words is never found; copies and rows with equal or
 NULL ids are each judged by their own text; a repeated item id is treated as
 one item with the runs of all its rows; an empty table or benchmark gives no
 pairs.  Other columns are not read.
@@ -25,7 +28,7 @@ pairs.  Other columns are not read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.texts import alphanumeric_words, text_id, window_hashes
@@ -39,12 +42,27 @@ FOUND_HASHES = 3
 
 def item_runs(benchmark: DataFrame) -> DataFrame:
     """``item_id``, its number of distinct runs ``n``, and one row for each ``run``."""
-    words = benchmark.select("item_id", alphanumeric_words().alias("words"))
-    runs = words.select("item_id", F.explode(window_hashes("words", SHINGLE_WORDS)).alias("run")).distinct()
+    words = benchmark.select("item_id", alphanumeric_words().alias("words")).filter(F.size("words") > 0)
+    own = window_hashes("words", SHINGLE_WORDS)
+    for size in range(1, SHINGLE_WORDS):
+        own = F.when(F.size("words") == size, window_hashes("words", size)).otherwise(own)
+    runs = words.select("item_id", F.explode(own).alias("run")).distinct()
     sizes = runs.groupBy(F.col("item_id").alias("_item_id")).agg(F.count("*").alias("n"))
     return runs.join(sizes, F.col("item_id").eqNullSafe(F.col("_item_id"))).select("item_id", "n", "run")
 
 
+def _short_sizes(benchmark: DataFrame) -> list[int]:
+    """The numbers of words below five that items have."""
+    sizes = benchmark.select(F.size(alphanumeric_words()).alias("size")).filter(F.col("size").between(1, SHINGLE_WORDS - 1))
+    return [r.size for r in sizes.distinct().collect()]  # four at most
+
+
+def _text_runs(short: list[int]) -> Column:
+    """The runs of five words of the column ``words``, and those of the sizes ``short``."""
+    runs = window_hashes("words", SHINGLE_WORDS)
+    return F.concat(runs, *[window_hashes("words", size) for size in short]) if short else runs
+
+
 def sketches(runs: DataFrame) -> DataFrame:
     """The least hashes of every item, its size partition and that partition's bound.
 
@@ -61,11 +79,12 @@ def sketches(runs: DataFrame) -> DataFrame:
 def contained_items(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``doc_id``, ``text_id``, ``item_id`` and ``containment`` of every item found in a document."""
     runs = materialize(item_runs(benchmark), "item-runs")
+    text_runs = _text_runs(_short_sizes(benchmark))
     sketch = materialize(sketches(runs), "item-sketches")
     bounds = [tuple(r) for r in sketch.groupBy("partition").agg(F.max("bound")).collect()]  # one row for each power of two
     texts = docs.select(F.col("doc_id"), "text")
     words = texts.select(text_id().alias("text_id"), alphanumeric_words().alias("words"))
-    looked_up = words.select("text_id", F.explode(window_hashes("words", SHINGLE_WORDS)).alias("run")).filter(
+    looked_up = words.select("text_id", F.explode(text_runs).alias("run")).filter(
         F.col("run") <= F.lit(max((b for _, b in bounds), default=0))
     )
     # A size partition takes part only with the runs below its own bound.
@@ -82,7 +101,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, min_containment: floa
     items = runs.groupBy("item_id").agg(F.collect_list("run").alias("item_runs"))
     checked = texts.withColumn("text_id", text_id()).join(candidates, F.col("text_id") == F.col("_text_id"))
     checked = checked.select("doc_id", "text_id", "item_id", alphanumeric_words().alias("words"))
-    checked = checked.select("doc_id", "text_id", F.col("item_id").alias("_item_id"), window_hashes("words", SHINGLE_WORDS).alias("runs"))
+    checked = checked.select("doc_id", "text_id", F.col("item_id").alias("_item_id"), text_runs.alias("runs"))
     both = checked.join(items, F.col("_item_id").eqNullSafe(F.col("item_id")))
     share = F.size(F.array_intersect("item_runs", "runs")) / F.size("item_runs")
     return both.select("doc_id", "text_id", "item_id", share.alias("containment")).filter(

@@ -197,11 +197,16 @@ def test_contained_items_equal_a_full_comparison(spark, corpus):
     items = [(k, prose(rng, 3 + 5 * k)) for k in range(12)] + [(50, None), (51, "")]
     planted = [(500 + k, f"{corpus[2][1]} {t}, {corpus[300 % 29][1]}", "s0") for k, t in items[:12]]
     planted += [(600 + k, corpus[115][1] + " " + " ".join(t.split()[: int(len(t.split()) * 0.9)]), "s1") for k, t in items[4:12]]
-    runs = lambda t: {tuple(w[i : i + 5]) for w in [re.findall(r"[^\W_]+", (t or "").lower())] for i in range(len(w) - 4)}
+    runs = lambda t, n=5: {tuple(w[i : i + n]) for w in [re.findall(r"[^\W_]+", (t or "").lower())] for i in range(len(w) - n + 1)}
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = documents(spark, corpus + planted)
     got = {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, benchmark).collect()}
-    expected = {(i, k) for i, t, _ in corpus + planted for k, q in items if runs(q) and len(runs(q) & runs(t)) >= 0.8 * len(runs(q))}
+    sizes = {k: min(5, len((q or "").split())) for k, q in items}  # an item of fewer than five words is one run
+    assert sizes[0] == 3
+    expected = {
+        (i, k) for i, t, _ in corpus + planted for k, q in items
+        if sizes[k] and len(runs(q, sizes[k]) & runs(t, sizes[k])) >= 0.8 * len(runs(q, sizes[k]))
+    }
     assert got == expected and len(got) > 12
     left = decontamination.drop_contaminated(docs, benchmark)
     assert left.columns == docs.columns and left.count() == len(corpus + planted) - len({i for i, _ in expected})
