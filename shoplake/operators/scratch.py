@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,15 @@ class ScratchTables:
         for table in tables:
             self._remove(self._stored[id(table)][1])
 
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of the jobs that have ended.
+
+        It does so once the driver's references to them are collected, and a
+        driver with much memory may not collect any before disks are full.
+        """
+        gc.collect()
+        self._spark.sparkContext._jvm.System.gc()
+
     def _remove(self, path: str) -> None:
         where = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         where.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
