@@ -68,12 +68,6 @@ def quarter_label(ts) -> Column:
     return F.concat(F.year(ts).cast("string"), F.lit("_q"), F.quarter(ts).cast("string"))
 
 
-def quarter_label_of_day(day) -> Column:
-    """Storage quarter of a date, like ``2024_q1``."""
-    day = _col(day)
-    return F.concat(F.year(day).cast("string"), F.lit("_q"), F.quarter(day).cast("string"))
-
-
 def hour_start(ts) -> Column:
     """The UTC hour a timestamp falls in."""
     return F.date_trunc("hour", _col(ts))

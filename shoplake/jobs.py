@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +62,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, label: str = "warehous
     configure(spark)
     wh = Warehouse(spark, new_run_folder(spark, label))
     src = _sources(spark, source_dir)
-    run_ts = replication.run_timestamp()
-    replication.replicate(spark, src, wh, run_ts)
-    replication.stage_recommendations(spark, src, wh, run_ts)
-    replication.build_dim_products(wh, run_ts)
-    replication.refresh_engagement_mart(wh, run_ts)
-    replication.refresh_support_mart(wh, run_ts)
+    replication.load_all(spark, src, wh)
     return wh
 
 
@@ -146,6 +142,29 @@ def replicate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return replication.replicate(spark, _sources(spark, source_dir, [s.source for s in REPLICATED]), wh)
 
 
+def init_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the declared tables, load an empty export, then the full ones; rows per table after each step."""
+    configure(spark)
+    return replication.first_run(spark, _sources(spark, source_dir), Warehouse(spark, new_run_folder(spark, "init")))
+
+
+def correct_ticket_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the ticket facts that a history of nightly loads leaves up to date; returns what changed."""
+    from shoplake.plans import corrections
+
+    wh = Warehouse(spark, new_run_folder(spark, "correct-tickets"))
+    wh.replace(replay_nightly_exports(spark, source_dir), "fact_tickets")
+    replication.refresh_support_mart(wh)
+    return corrections.correct_ticket_facts(wh, fact_tickets(spark, source_dir))
+
+
+def erase_users(spark: SparkSession, source_dir: str, user_ids: Sequence[str] = ("user_0000000",)) -> DataFrame:
+    """Erase users from a warehouse built from the exports; rows per table before and after."""
+    from shoplake.plans import corrections
+
+    return corrections.erase_users(build_warehouse(spark, source_dir, "erase"), user_ids)
+
+
 # -- facts and dimensions -------------------------------------------------------
 def fact_sessions(spark, source_dir):
     """Session facts with durations and list counts."""
@@ -182,11 +201,9 @@ def mart_support_metrics(spark, source_dir):
 
 
 def _day_refresh(spark, source_dir, refresh, table, columns, day):
-    """Refresh one day of a copy of the built mart from the built facts."""
-    base = warehouse_for(spark, source_dir)
-    wh = Warehouse(spark, new_run_folder(spark, "day-refresh"))
-    wh.replace(base.read(table), table, ["period_quarter"])
-    refresh(wh, day=day, facts_from=base)
+    """Refresh one day of the stored mart from the stored facts."""
+    wh = warehouse_for(spark, source_dir)
+    refresh(wh, day=day)
     return wh.read(table).filter(F.col("period_start") == F.lit(day)).select(*columns)
 
 
@@ -297,7 +314,7 @@ def support_metric_ids(spark, source_dir, cutoff: dt.datetime = dt.datetime(2025
     replication.extract_load_staging(spark, {TICKETS.source: src}, later, [TICKETS])
     _tickets_only_facts(spark, later)
     # The second run upserts into the mart the first run stored.
-    later.replace(wh.read(replication.SUPPORT_MART), replication.SUPPORT_MART, ["period_quarter"])
+    later.replace(wh.read(replication.SUPPORT_MART), replication.SUPPORT_MART)
     replication.refresh_support_mart(later)
     return later.read(replication.SUPPORT_MART).select("period_start", "issue_type", "metric_id")
 
@@ -413,6 +430,12 @@ def ticket_status_transitions(spark, source_dir):
     return history.ticket_status_transitions(read_source(spark, source_dir, "support_tickets"))
 
 
+def ticket_versions(spark, source_dir):
+    """The periods in which each ticket document kept its state."""
+    configure(spark)
+    return history.ticket_versions(read_source(spark, source_dir, "support_tickets"))
+
+
 def ticket_backlog_daily(spark, source_dir):
     configure(spark)
     return history.ticket_backlog_daily(read_source(spark, source_dir, "support_tickets"))

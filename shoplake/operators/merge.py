@@ -35,7 +35,7 @@ def absent_rows(
     if partition is not None:
         touched = [r[0] for r in batch.select(partition).distinct().collect()]  # bounded by the calendar
         target = target.filter(F.col(partition).isin([p for p in touched if p is not None]))
-    return batch.join(target.select(*key).distinct(), list(key), "left_anti")
+    return batch.join(target.select(*key), list(key), "left_anti")
 
 
 def _flagged(df: DataFrame, flag: str, prefix: str, key: Sequence[str]) -> DataFrame:

@@ -246,10 +246,9 @@ def sla_breach_tickets(fact_tickets: DataFrame, limit_hours: str = "48.00") -> D
 
 
 def review_flag_summary(stg_reviews: DataFrame) -> DataFrame:
-    """Staged reviews per flag and moderation status; no flags counts under NULL."""
-    flags = F.col("flags")
-    distinct = F.array_distinct(F.array_compact(flags))
-    none = flags.isNull() | (F.size(flags) == 0)
+    """Staged reviews per flag and moderation status; reviews without a flag count under NULL."""
+    distinct = F.array_distinct(F.array_compact("flags"))
+    none = F.col("flags").isNull() | (F.size(distinct) == 0)
     per = stg_reviews.select(
         "moderation_status",
         F.when(none, F.array(F.lit(None).cast("string"))).otherwise(distinct).alias("_f"),

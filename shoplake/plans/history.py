@@ -100,3 +100,31 @@ def moderation_decision_latency(reviews: DataFrame) -> DataFrame:
         rounded_ratio(F.col("_sum"), F.col("documents") * MICROS_PER_HOUR, 2, "decimal(12,2)").alias("avg_hours"),
         hours_from_micros(F.col("_max"), "decimal(12,2)").alias("max_hours"),
     )
+
+
+VERSIONED = ("ticket_id", "user_id", "status", "issue_type", "created_at")
+
+
+def ticket_versions(tickets: DataFrame) -> DataFrame:
+    """The periods in which a ticket document kept its state, by the exports that carried it.
+
+    A period starts at a document's first export and wherever one of the columns
+    ``VERSIONED`` differs from the export before; it ends where the next starts.
+    ``states`` counts its exports.
+    """
+    by_time = Window.partitionBy("_id").orderBy("exported_at")
+    state = F.struct(*VERSIONED)
+    numbered = distinct_states(tickets.select("_id", "exported_at", *VERSIONED)).select(
+        "*",
+        F.row_number().over(by_time).alias("number"),
+        F.count(F.lit(1)).over(Window.partitionBy("_id")).alias("exports"),
+        F.lag(state).over(by_time).alias("before"),
+    )
+    starts = numbered.filter((F.col("number") == 1) | ~F.col("before").eqNullSafe(state))
+    return starts.select(
+        "_id",
+        F.col("exported_at").alias("valid_from"),
+        F.lead("exported_at").over(by_time).alias("valid_to"),
+        *VERSIONED,
+        (F.coalesce(F.lead("number").over(by_time), F.col("exports") + 1) - F.col("number")).cast("long").alias("states"),
+    )

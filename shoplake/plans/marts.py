@@ -1,9 +1,8 @@
 """Daily marts: user engagement and support metrics.
 
 Both are aggregates over the fact tables stored as upserted tables.  A mart
-is stored by the quarter of ``period_start``; a refresh rewrites only the
-quarters it touches, each with every row it held, so other quarters and
-other days stay as they were.
+is stored by day (``period_start``); a refresh writes only the days that it
+recomputes.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.numeric import mean_of_decimals, mean_of_ints
 from shoplake.functions.text import presence_map
-from shoplake.functions.time import quarter_label, quarter_label_of_day, to_day
+from shoplake.functions.time import quarter_label, to_day
 from shoplake.tables import ENGAGEMENT_COLUMNS, QUARTER, RESOLVED_STATUSES, SUPPORT_COLUMNS
 
 
@@ -84,9 +83,5 @@ def support_metrics(fact_tickets: DataFrame) -> DataFrame:
     )
 
 
-def with_mart_quarter(df: DataFrame) -> DataFrame:
-    return df.withColumn(QUARTER, quarter_label_of_day("period_start"))
-
-
 def with_fact_quarter(df: DataFrame, ts_col: str) -> DataFrame:
     return df.withColumn(QUARTER, quarter_label(ts_col))

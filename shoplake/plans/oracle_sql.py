@@ -320,7 +320,7 @@ FROM c"""
 
 REVIEW_FLAG_SUMMARY_SQL = PREAMBLE + """
 , f AS (SELECT review_id, moderation_status,
-  CASE WHEN flags IS NULL OR len(flags) = 0 THEN [NULL::VARCHAR] ELSE list_distinct(list_filter(flags, lambda x: x IS NOT NULL)) END AS fl
+  CASE WHEN coalesce(len(list_filter(flags, lambda x: x IS NOT NULL)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_distinct(list_filter(flags, lambda x: x IS NOT NULL)) END AS fl
   FROM stg_r)
 SELECT flag, moderation_status, count(*) AS reviews FROM (SELECT unnest(fl) AS flag, moderation_status FROM f)
 GROUP BY ALL"""
@@ -569,7 +569,48 @@ SELECT window_start, window_end, count(*) AS events, count(*) FILTER (WHERE even
 FROM counted GROUP BY ALL HAVING count(*) >= 20 AND 10 * count(*) FILTER (WHERE event_type = 'error') >= 3 * count(*)"""
 
 
+TICKET_VERSIONS_SQL = """
+WITH states AS (
+  SELECT DISTINCT _id, exported_at AT TIME ZONE 'UTC' AS seen, ticket_id, user_id, status, issue_type,
+         created_at AT TIME ZONE 'UTC' AS created_at FROM support_tickets),
+marked AS (
+  SELECT *, CASE WHEN lag(seen) OVER w IS NULL OR lag(ticket_id) OVER w IS DISTINCT FROM ticket_id
+                   OR lag(user_id) OVER w IS DISTINCT FROM user_id OR lag(status) OVER w IS DISTINCT FROM status
+                   OR lag(issue_type) OVER w IS DISTINCT FROM issue_type OR lag(created_at) OVER w IS DISTINCT FROM created_at
+                 THEN 1 ELSE 0 END AS starts
+  FROM states WINDOW w AS (PARTITION BY _id ORDER BY seen)),
+islands AS (SELECT *, sum(starts) OVER (PARTITION BY _id ORDER BY seen) AS version FROM marked),
+periods AS (
+  SELECT _id, version, min(seen) AS valid_from, ticket_id, user_id, status, issue_type, created_at, count(*) AS states
+  FROM islands GROUP BY ALL)
+SELECT _id, valid_from, lead(valid_from) OVER (PARTITION BY _id ORDER BY version) AS valid_to,
+       ticket_id, user_id, status, issue_type, created_at, states FROM periods"""
+
+_ERASED = "user_id = 'user_0000000'"
+_COUNTED = {
+    "stg_user_sessions": ("stg_s", True), "stg_support_tickets": ("stg_t", True), "stg_moderation_queue": ("stg_r", True),
+    "stg_user_recommendations": ("stg_m", True), "fact_sessions": ("fact_s", True), "fact_tickets": ("fact_t", True),
+    "fact_reviews": ("fact_r", True), "dim_users": ("(SELECT DISTINCT user_id FROM fact_s)", True), "mart_user_engagement": ("mart_e", True),
+    "dim_products": ("(SELECT DISTINCT product_id, user_id FROM fact_r)", "product_id"),
+    "mart_support_metrics": ("(SELECT DISTINCT CAST(created_at AS DATE) || issue_type AS k, user_id FROM fact_t)", "k"),
+}
+ERASE_USERS_SQL = PREAMBLE + " UNION ALL ".join(
+    f"\nSELECT '{table}' AS table_name, count({'*' if of is True else f'DISTINCT {of}'}) AS rows_before,"
+    f" count({'*' if of is True else f'DISTINCT {of}'}) FILTER (WHERE NOT {_ERASED}) AS rows_after FROM {rows}"
+    for table, (rows, of) in _COUNTED.items()
+)
+INIT_WAREHOUSE_SQL = PREAMBLE + " UNION ALL ".join(
+    [f"\nSELECT '{table}' AS table_name, 0 AS created_rows, 0 AS empty_load_rows, count({'*' if of is True else f'DISTINCT {of}'}) AS loaded_rows FROM {rows}"
+     for table, (rows, of) in _COUNTED.items()]
+    + ["\nSELECT 'stg_event_logs', 0, 0, count(*) FROM stg_e", "\nSELECT 'fact_events', 0, 0, count(*) FROM fact_e",
+       "\nSELECT 'dim_date', 2192, 2192, 2192"]
+)
+
+
 STATEMENTS: dict[str, str] = {
+    "init_warehouse": INIT_WAREHOUSE_SQL,
+    "erase_users": ERASE_USERS_SQL,
+    "ticket_versions": TICKET_VERSIONS_SQL,
     "stg_user_sessions": STG_USER_SESSIONS_SQL,
     "stg_event_logs": STG_EVENT_LOGS_SQL,
     "stg_support_tickets": STG_SUPPORT_TICKETS_SQL,

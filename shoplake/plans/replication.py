@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,8 @@ from shoplake.operators.merge import absent_rows, assign_surrogate_ids, upsert_r
 from shoplake.operators.quality import is_valid
 from shoplake.operators.storage import Warehouse
 from shoplake.plans import dimensions, facts, marts, staging
+from shoplake.sources.calendar import dim_date
+from shoplake.sources.documents import read_json_exports
 from shoplake.tables import (
     ENGAGEMENT_KEY,
     FACTS,
@@ -37,6 +39,8 @@ from shoplake.tables import (
 
 QUARANTINE = "quarantine"
 FACT_QUARANTINE = "quarantine_facts"
+UNREADABLE = "quarantine_lines"
+ERASED_USERS = "erased_users"
 ENGAGEMENT_MART = "mart_user_engagement"
 SUPPORT_MART = "mart_support_metrics"
 
@@ -71,6 +75,19 @@ def _stamp(df: DataFrame, col: str, run_ts: dt.datetime) -> DataFrame:
     return df.withColumn(col, F.lit(run_ts).cast("timestamp"))
 
 
+def user_key() -> Column:
+    """What stands for a user where the id itself must not be kept."""
+    return F.sha2("user_id", 256)
+
+
+def _without_erased(classified: DataFrame, wh: Warehouse) -> DataFrame:
+    """Leave out the documents of users that were erased."""
+    if "user_id" not in classified.columns or not wh.exists(ERASED_USERS):
+        return classified
+    erased = wh.read(ERASED_USERS).select(F.col("user_key").alias("_erased"))
+    return classified.join(erased, user_key() == F.col("_erased"), "left_anti")
+
+
 def extract_load_staging(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -80,23 +97,28 @@ def extract_load_staging(
 ) -> DataFrame:
     """Validate, deduplicate and replace the staging tables of ``specs``.
 
-    Every table is classified before any is written, rejected documents go
-    to the ``quarantine`` table (one partition per source), and the staging
-    tables are then replaced one after another.  Returns one row per staging
+    Rejected documents go to the ``quarantine`` table (one partition per
+    source).  All tables become current together.  Returns one row per staging
     table: ``table_name, rows_read, documents, rejected, staged``.
     """
-    run_ts = run_ts or run_timestamp()
+    with wh.together():
+        return _load_staging(spark, sources, wh, specs, run_ts or run_timestamp())
+
+
+def _load_staging(
+    spark: SparkSession, sources: Mapping[str, DataFrame], wh: Warehouse, specs: Sequence[StagingSpec], run_ts: dt.datetime
+) -> DataFrame:
     classified: dict[str, DataFrame] = {}
     counts: dict[str, tuple[int, int, int]] = {}
     for spec in specs:
         raw = sources[spec.source]
-        c = staging.classify(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        c = _without_erased(staging.classify(raw, spec), wh).persist(StorageLevel.MEMORY_AND_DISK)
         # One pass fills the cache and counts documents and rejects.
         row = c.agg(F.count(F.lit(1)), F.count_if(~is_valid())).first()
         counts[spec.table] = (raw.count(), int(row[0]), int(row[1]))
         classified[spec.table] = c
     for spec in specs:
-        rej = _stamp(staging.rejected_documents(classified[spec.table], spec), "_quarantined_at", run_ts)
+        rej = _stamp(_rejected(classified[spec.table], spec), "_quarantined_at", run_ts)
         wh.replace_partition(rej, QUARANTINE, "table_name", spec.source)
     report = []
     for spec in specs:
@@ -110,6 +132,12 @@ def extract_load_staging(
     return spark.createDataFrame(report, LOAD_REPORT)
 
 
+def _rejected(classified: DataFrame, spec: StagingSpec) -> DataFrame:
+    """Rejected documents with their reasons and the key of their user."""
+    key = user_key() if "user_id" in spec.fields else F.lit(None).cast("string")
+    return staging.rejected_documents(classified.withColumn("user_key", key), spec, "user_key")
+
+
 def staging_json(df: DataFrame, spec: StagingSpec):
     """Compact JSON of a staged row's business fields in schema order, NULLs kept."""
     return F.to_json(F.struct(*[F.col(c) for c in spec.fields]), staging.JSON_EXACT)
@@ -130,9 +158,14 @@ def transform_staging_to_facts(
     """Append fact rows for absent keys, quarantine refused rows, recompute ``dim_users``.
 
     Returns ``table_name, inserted, rejected, total`` for the four facts and
-    the user dimension.  A second run on the same staging inserts nothing.
+    the user dimension.  All of them become current together.  A second run on
+    the same staging inserts nothing.
     """
-    run_ts = run_ts or run_timestamp()
+    with wh.together():
+        return _transform(spark, wh, fact_specs, run_ts or run_timestamp())
+
+
+def _transform(spark: SparkSession, wh: Warehouse, fact_specs: Sequence[FactSpec], run_ts: dt.datetime) -> DataFrame:
     report = []
     for spec in fact_specs:
         rows, refused = _fact_batch(wh, spec)
@@ -152,13 +185,10 @@ def transform_staging_to_facts(
 
     new_dim = _stamp(dimensions.dim_users(wh.read("fact_sessions")), "_updated_at", run_ts)
     old_dim = wh.read_or_none("dim_users")
-    if old_dim is None:
-        wh.replace(new_dim, "dim_users")
-        new_users = total_users = wh.read("dim_users").count()
-    else:
-        new_users = new_dim.join(old_dim, "user_id", "left_anti").count()
-        wh.replace_via_scratch(new_dim, "dim_users")
-        total_users = wh.read("dim_users").count()
+    wh.replace(new_dim, "dim_users")
+    current = wh.read("dim_users")
+    total_users = current.count()
+    new_users = total_users if old_dim is None else current.join(old_dim, "user_id", "left_anti").count()
     report.append(["dim_users", new_users, 0, total_users])
     return spark.createDataFrame([tuple(r) for r in report], TRANSFORM_REPORT)
 
@@ -180,43 +210,32 @@ def replicate(
     return spark.createDataFrame([(t, wh.read(t).count()) for t in tables], ROW_COUNTS)
 
 
-def _touched_quarters(batch: DataFrame) -> list[str]:
-    """The storage quarters a mart batch touches (bounded by the calendar)."""
-    return [r[0] for r in batch.select(QUARTER).distinct().collect()]
-
-
-def _merge_into_mart(
-    wh: Warehouse, table: str, batch: DataFrame, key: Sequence[str], keep: Sequence[str] = ()
-) -> None:
-    quarters = _touched_quarters(batch)
-    if not quarters:
+def merge_into_mart(wh: Warehouse, table: str, batch: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> None:
+    """Upsert recomputed groups into a stored mart; only the days of ``batch`` are read and written."""
+    days = [r[0] for r in batch.select("period_start").distinct().collect()]  # bounded by the calendar
+    if not days:
         if not wh.exists(table):
-            wh.replace(batch, table, [QUARTER])
+            wh.create(table)
         return
     stored = wh.read_or_none(table)
     if stored is not None:
-        stored = stored.filter(F.col(QUARTER).isin(quarters))
-    merged = upsert_replace(stored, batch, key, keep)
-    wh.replace_partitions(merged, table, [QUARTER])
+        stored = stored.filter(F.col("period_start").isin(days))
+    # A day's rows go to one file, or to a few where one task would get too many.
+    wh.replace_partitions(upsert_replace(stored, batch, key, keep).hint("rebalance", "period_start"), table)
 
 
 def refresh_engagement_mart(
     wh: Warehouse,
     run_ts: dt.datetime | None = None,
     day: dt.date | None = None,
-    facts_from: Warehouse | None = None,
 ) -> None:
-    """Upsert the engagement mart from session facts (all days, or one day).
-
-    ``facts_from`` names the warehouse holding the facts when it is not ``wh``.
-    """
+    """Upsert the engagement mart from session facts (all days, or one day)."""
     run_ts = run_ts or run_timestamp()
-    fact = (facts_from or wh).read("fact_sessions")
+    fact = wh.read("fact_sessions")
     if day is not None:
         fact = fact.filter((F.col(QUARTER) == marts.quarter_of_day(day)) & marts.day_filter("start_time", day))
-    batch = marts.with_mart_quarter(_stamp(marts.engagement(fact), "_calculated_at", run_ts))
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    _merge_into_mart(wh, ENGAGEMENT_MART, batch, ENGAGEMENT_KEY)
+    batch = _stamp(marts.engagement(fact), "_calculated_at", run_ts).persist(StorageLevel.MEMORY_AND_DISK)
+    merge_into_mart(wh, ENGAGEMENT_MART, batch, ENGAGEMENT_KEY)
     batch.unpersist()
 
 
@@ -224,21 +243,20 @@ def refresh_support_mart(
     wh: Warehouse,
     run_ts: dt.datetime | None = None,
     day: dt.date | None = None,
-    facts_from: Warehouse | None = None,
 ) -> None:
     """Upsert the support mart from ticket facts; new keys get new ``metric_id``s.
 
     An upsert leaves ``metric_id`` and ``satisfaction_score`` of stored rows alone.
     """
     run_ts = run_ts or run_timestamp()
-    fact = (facts_from or wh).read("fact_tickets")
+    fact = wh.read("fact_tickets")
     if day is not None:
         fact = fact.filter(marts.day_filter("created_at", day))
     batch = _stamp(marts.support_metrics(fact), "_calculated_at", run_ts)
     stored = wh.read_or_none(SUPPORT_MART)
     batch = assign_surrogate_ids(batch, stored, SUPPORT_KEY, "metric_id")
-    batch = marts.with_mart_quarter(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    _merge_into_mart(wh, SUPPORT_MART, batch, SUPPORT_KEY, keep=("metric_id", "satisfaction_score"))
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    merge_into_mart(wh, SUPPORT_MART, batch, SUPPORT_KEY, keep=("metric_id", "satisfaction_score"))
     batch.unpersist()
 
 
@@ -251,23 +269,57 @@ def stage_recommendations(
     return report
 
 
+def load_json_exports(spark: SparkSession, folder: str, wh: Warehouse, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Load all five staging tables from document exports kept as JSON text.
+
+    Lines that hold no JSON document go to a table of their own, with their
+    export; documents that break a rule are quarantined as in any other load.
+    """
+    run_ts = run_ts or run_timestamp()
+    sources = {}
+    with wh.together():
+        for name in SOURCE_SCHEMAS:
+            sources[name], unreadable = read_json_exports(spark, folder, name)
+            wh.replace_partition(_stamp(unreadable, "_quarantined_at", run_ts), UNREADABLE, "table_name", name)
+        report = extract_load_staging(spark, sources, wh, REPLICATED, run_ts)
+        return report.union(stage_recommendations(spark, sources, wh, run_ts))
+
+
 def build_dim_products(wh: Warehouse, run_ts: dt.datetime | None = None) -> None:
     run_ts = run_ts or run_timestamp()
     wh.replace(_stamp(dimensions.dim_products(wh.read("fact_reviews")), "_updated_at", run_ts), "dim_products")
 
 
 def init_warehouse(spark: SparkSession, wh: Warehouse) -> None:
-    """Create every table of an empty warehouse, with its columns and types but no rows.
+    """Create all declared tables without rows, and the calendar with one row for each day.
 
-    The tables come from loading exports without documents, so their columns
-    are those of every later load.  A warehouse that has tables is refused,
-    because a load would empty its staging.
+    A warehouse that has any of them is refused, because it would be emptied.
     """
-    if any(wh.exists(s.table) for s in (*REPLICATED, RECOMMENDATIONS)):
-        raise ValueError(f"the warehouse has tables already: {wh.root}")
-    nothing = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
-    replicate(spark, nothing, wh)
-    stage_recommendations(spark, nothing, wh)
-    build_dim_products(wh)
-    refresh_engagement_mart(wh)
-    refresh_support_mart(wh)
+    stored = [t for t in wh.definitions if wh.exists(t)]
+    if stored:
+        raise ValueError(f"the warehouse {wh.root} has tables already: {', '.join(stored)}")
+    with wh.together():
+        for table in wh.definitions:
+            wh.create(table)
+        wh.replace(dim_date(spark), "dim_date")
+
+
+def load_all(spark: SparkSession, sources: Mapping[str, DataFrame], wh: Warehouse, run_ts: dt.datetime | None = None) -> None:
+    """One complete load: staging, facts, both dimensions and both marts."""
+    run_ts = run_ts or run_timestamp()
+    replicate(spark, sources, wh, run_ts)
+    stage_recommendations(spark, sources, wh, run_ts)
+    build_dim_products(wh, run_ts)
+    refresh_engagement_mart(wh, run_ts)
+    refresh_support_mart(wh, run_ts)
+
+
+def first_run(spark: SparkSession, sources: Mapping[str, DataFrame], wh: Warehouse) -> DataFrame:
+    """Create a warehouse, load an export without documents and then ``sources``; rows of each table after each step."""
+    init_warehouse(spark, wh)
+    created = {t: wh.row_count(t) for t in wh.definitions}
+    load_all(spark, {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}, wh)
+    empty = {t: wh.row_count(t) for t in wh.definitions}
+    load_all(spark, sources, wh)
+    rows = [(t, created[t], empty[t], wh.row_count(t)) for t in wh.definitions]
+    return spark.createDataFrame(rows, "table_name string, created_rows long, empty_load_rows long, loaded_rows long")

@@ -31,10 +31,10 @@ def valid_documents(classified: DataFrame) -> DataFrame:
     return classified.filter(is_valid())
 
 
-def rejected_documents(classified: DataFrame, spec: StagingSpec) -> DataFrame:
-    """Quarantine rows: ``table_name, _id, exported_at, reasons``."""
+def rejected_documents(classified: DataFrame, spec: StagingSpec, *more: str) -> DataFrame:
+    """Quarantine rows: ``table_name, _id, exported_at, reasons`` and the columns ``more``."""
     return classified.filter(~is_valid()).select(
-        F.lit(spec.source).alias("table_name"), "_id", "exported_at", REASONS
+        F.lit(spec.source).alias("table_name"), "_id", "exported_at", REASONS, *more
     )
 
 

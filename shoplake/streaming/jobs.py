@@ -23,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators.merge import absent_rows, upsert_replace
 from shoplake.operators.quality import is_valid, validate
-from shoplake.operators.scratch import materialize
 from shoplake.operators.storage import Warehouse
 from shoplake.plans import facts, marts, staging
+from shoplake.plans.replication import merge_into_mart
 from shoplake.tables import ENGAGEMENT_KEY, FACT_SESSIONS, QUARTER, SESSIONS, SOURCE_SCHEMAS, TICKETS
 
 STREAM_QUARANTINE = "stream_quarantine"
@@ -85,11 +85,11 @@ def session_fact_batch(batch: DataFrame, wh: Warehouse, batch_id: int) -> DataFr
     bad = checked.filter(~is_valid()).select(
         F.lit(SESSIONS.source).alias("source"), "_id", "exported_at", "reasons"
     )
-    wh.replace_partition(bad.withColumn("batch_id", F.lit(batch_id)), STREAM_QUARANTINE, "batch_id", str(batch_id))
+    wh.replace_partition(bad.withColumn("batch_id", F.lit(batch_id)), STREAM_QUARANTINE, "batch_id", batch_id)
     passing = checked.filter(is_valid() & ~fact_rule)
     rows = facts.session_rows(_first_arrivals(passing, FACT_SESSIONS.key))
     target = wh.read_or_none(FACT_SESSIONS.table)
-    new = absent_rows(rows, target, facts.storage_key(FACT_SESSIONS)).withColumn("_batch_id", F.lit(batch_id))
+    new = absent_rows(rows, target, facts.storage_key(FACT_SESSIONS), QUARTER).withColumn("_batch_id", F.lit(batch_id))
     new = new.persist()
     wh.append(new, FACT_SESSIONS.table, [QUARTER])
     checked.unpersist()
@@ -99,19 +99,13 @@ def session_fact_batch(batch: DataFrame, wh: Warehouse, batch_id: int) -> DataFr
 def refresh_touched_engagement(wh: Warehouse, touched: DataFrame, run_ts: dt.datetime) -> None:
     """Recompute the engagement mart groups of the given user-days from all stored facts."""
     groups = touched.select("user_id", marts.to_day("start_time").alias("period_start")).distinct()
-    fact = wh.read(FACT_SESSIONS.table)
+    quarters = [r[0] for r in touched.select(QUARTER).distinct().collect()]  # bounded by the calendar
+    fact = wh.read(FACT_SESSIONS.table).filter(F.col(QUARTER).isin(quarters))
     affected = fact.join(
         groups, (fact.user_id == groups.user_id) & (marts.to_day(fact.start_time) == groups.period_start), "left_semi"
     )
-    batch = marts.with_mart_quarter(
-        marts.engagement(affected).withColumn("_calculated_at", F.lit(run_ts).cast("timestamp"))
-    ).persist()
-    quarters = [r[0] for r in batch.select(QUARTER).distinct().collect()]
-    if quarters:
-        stored = wh.read_or_none("mart_user_engagement")
-        if stored is not None:
-            stored = stored.filter(F.col(QUARTER).isin(quarters))
-        wh.replace_partitions(upsert_replace(stored, batch, ENGAGEMENT_KEY), "mart_user_engagement", [QUARTER])
+    batch = marts.engagement(affected).withColumn("_calculated_at", F.lit(run_ts).cast("timestamp")).persist()
+    merge_into_mart(wh, "mart_user_engagement", batch, ENGAGEMENT_KEY)
     batch.unpersist()
 
 
@@ -150,22 +144,18 @@ def ticket_state_batch(batch: DataFrame, wh: Warehouse) -> None:
         ).drop("_seen")
     else:
         newer = latest
-    # Both inputs of the rewrite are checkpointed (eagerly, to the shared
-    # checkpoint folder) because the document table they read is replaced below.
     newer = newer.checkpoint()
     touched_ids = newer.select("ticket_id")
     if stored is not None:
         touched_ids = touched_ids.unionByName(stored.join(newer.select("_id"), "_id", "left_semi").select("ticket_id"))
     touched_ids = touched_ids.filter(F.col("ticket_id").isNotNull()).distinct().checkpoint()
-    docs = materialize(upsert_replace(stored, newer, ["_id"]), "ticket-documents")
-    restaged = staging.stage_classified(docs.join(touched_ids, "ticket_id", "left_semi"), TICKETS)
-    current = wh.read_or_none(TICKETS.table)
-    kept = current.join(touched_ids, "ticket_id", "left_anti") if current is not None else None
-    result = restaged if kept is None else kept.unionByName(restaged.select(*kept.columns))
-    wh.replace_via_scratch(result, TICKETS.table)
-    # The document states go last: a batch that is replayed after a stop before
-    # this point still finds its documents newer and stages them again.
-    wh.replace(docs, TICKET_DOCS)
+    # Both tables change together, so a replayed batch finds either both old or both new.
+    with wh.together():
+        wh.replace(upsert_replace(stored, newer, ["_id"]), TICKET_DOCS)
+        restaged = staging.stage_classified(wh.read(TICKET_DOCS).join(touched_ids, "ticket_id", "left_semi"), TICKETS)
+        current = wh.read_or_none(TICKETS.table)
+        kept = current.join(touched_ids, "ticket_id", "left_anti") if current is not None else None
+        wh.replace(restaged if kept is None else kept.unionByName(restaged, allowMissingColumns=True), TICKETS.table)
 
 
 def stream_ticket_current_state(stream: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
@@ -228,10 +218,10 @@ def event_window_batch(batch: DataFrame, wh: Warehouse, batch_id: int, window: s
         F.col("w.end").alias("window_end"),
         F.lit(batch_id).alias("batch_id"),
     )
-    wh.replace_partition(out, COUNTED_EVENTS, "batch_id", str(batch_id))
+    wh.replace_partition(out, COUNTED_EVENTS, "batch_id", batch_id)
     if running is not None:
         state = rows.sparkSession.createDataFrame([(batch_id, running)], "batch_id long, max_time timestamp")
-        wh.replace_partition(state, EVENT_TIME_STATE, "batch_id", str(batch_id))
+        wh.replace_partition(state, EVENT_TIME_STATE, "batch_id", batch_id)
     rows.unpersist()
 
 
@@ -290,7 +280,7 @@ def write_closed_alerts(wh: Warehouse, batch_id: int) -> None:
     ended = F.lit(False) if closing is None else F.col("window_end") <= F.lit(closing)
     if closed is not None:
         ended = ended & (F.col("window_end") > F.lit(closed))
-    wh.replace_partition(_spikes(wh.read(COUNTED_EVENTS).filter(ended)), ALERTS, "batch_id", str(batch_id))
+    wh.replace_partition(_spikes(wh.read(COUNTED_EVENTS).filter(ended)), ALERTS, "batch_id", batch_id)
 
 
 def error_spike_alerts(wh: Warehouse) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STR = T.StringType()
@@ -279,3 +281,94 @@ OPEN_STATUSES = ("open", "in_progress", "reopened")
 
 # Storage partition column of quarter-partitioned tables.
 QUARTER = "period_quarter"
+
+
+# -- stored tables --------------------------------------------------------------
+NOW = "now"  # the default of audit times: when the rows are written
+
+
+@dataclass(frozen=True)
+class TableDefinition:
+    """Declared columns of a stored table, the defaults of those that a writer leaves out, and its partition column."""
+
+    ddl: str
+    defaults: dict[str, object] = field(default_factory=dict)
+    stored_by: str | None = None
+
+    @property
+    def columns(self) -> T.StructType:
+        return T.StructType.fromDDL(self.ddl)
+
+    def conform(self, df: DataFrame) -> DataFrame:
+        """The declared columns in order and with their types, then whatever else ``df`` has.
+
+        A column that ``df`` lacks gets its default, or NULL if it has none.
+        An explicit NULL stays.
+        """
+        values, columns = [], self.columns
+        for c in columns:
+            if c.name in df.columns:
+                value = F.col(c.name)
+            else:
+                default = self.defaults.get(c.name)
+                value = F.current_timestamp() if default == NOW else F.lit(default) if default != {} else F.create_map()
+            values.append(value.cast(c.dataType).alias(c.name))
+        return df.select(*values, *[c for c in df.columns if c not in columns.names])
+
+
+def _staging_definition(spec: StagingSpec) -> TableDefinition:
+    fields = [(c, SOURCE_SCHEMAS[spec.source][c].dataType) for c in spec.fields]
+    if spec is RECOMMENDATIONS:
+        fields.insert(0, ("rec_id", LONG))
+    fields += [("_loaded_at", TS), ("_source_hash", STR)]
+    return _declare(", ".join(f"{name} {kind.simpleString()}" for name, kind in fields), _loaded_at=NOW)
+
+
+def _declare(ddl: str, stored_by: str | None = None, **defaults: object) -> TableDefinition:
+    return TableDefinition(ddl, defaults, stored_by)
+
+
+DEFINITIONS: dict[str, TableDefinition] = {spec.table: _staging_definition(spec) for spec in ALL_STAGING} | {
+    "fact_sessions": _declare(
+        "session_id string, user_id string, start_time timestamp, end_time timestamp, duration_seconds long, device string, "
+        "pages_count int, actions_count int, _loaded_at timestamp, period_quarter string",
+        QUARTER, _loaded_at=NOW,
+    ),
+    "fact_events": _declare(
+        "event_id string, timestamp timestamp, event_type string, details string, _loaded_at timestamp, period_quarter string",
+        QUARTER, _loaded_at=NOW,
+    ),
+    "fact_tickets": _declare(
+        "ticket_id string, user_id string, status string, issue_type string, created_at timestamp, updated_at timestamp, "
+        "resolution_time_hours decimal(8,2), messages_count int, _loaded_at timestamp",
+        _loaded_at=NOW,
+    ),
+    "fact_reviews": _declare(
+        "review_id string, user_id string, product_id string, review_text string, rating int, moderation_status string, "
+        "submitted_at timestamp, _loaded_at timestamp",
+        _loaded_at=NOW,
+    ),
+    "dim_users": _declare(
+        "user_id string, first_seen timestamp, last_seen timestamp, total_sessions int, total_actions int, _updated_at timestamp",
+        total_sessions=0, total_actions=0, _updated_at=NOW,
+    ),
+    "dim_products": _declare(
+        "product_id string, first_mentioned timestamp, review_count int, avg_rating decimal(3,2), _updated_at timestamp",
+        review_count=0, _updated_at=NOW,
+    ),
+    "dim_date": _declare(
+        "date_key date, year int, month int, day int, day_of_week int, day_name string, is_weekend boolean, quarter int, month_name string"
+    ),
+    "mart_user_engagement": _declare(
+        "user_id string, period_start date, period_end date, total_sessions int, total_duration_seconds long, "
+        "avg_session_duration decimal(10,2), unique_pages_visited int, total_actions int, devices_used map<string,int>, "
+        "last_activity timestamp, _calculated_at timestamp",
+        "period_start", total_sessions=0, total_duration_seconds=0, unique_pages_visited=0, total_actions=0, devices_used={},
+        _calculated_at=NOW,
+    ),
+    "mart_support_metrics": _declare(
+        "metric_id long, period_start date, period_end date, issue_type string, total_tickets int, resolved_tickets int, "
+        "avg_resolution_time_h decimal(10,2), max_resolution_time_h decimal(10,2), satisfaction_score decimal(3,2), _calculated_at timestamp",
+        "period_start", total_tickets=0, resolved_tickets=0, _calculated_at=NOW,
+    ),
+}

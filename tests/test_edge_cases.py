@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from shoplake.plans import activity
 from shoplake.functions.numeric import mean_of_decimals, mean_of_ints, safe_percent
 from shoplake.functions.time import duration_hours, duration_seconds, parse_message_time, quarter_label
 from shoplake.operators.merge import assign_surrogate_ids, upsert_accumulate, upsert_replace
@@ -172,3 +173,10 @@ def test_top_users_can_repeat_a_user(spark):
     top = reports.top_users_by_time(mart, 2).collect()
     assert [r.user_id for r in top] == ["u", "u"]
     assert top[0].total_minutes == 166 and top[0].avg_session_minutes == Decimal("124.983333")
+
+
+def test_reviews_without_a_flag_count_once(spark):
+    # Made up: flags that are missing, empty, all NULL, and repeated.
+    flags = [None, [], [None], ["spam", None, "spam"]]
+    reviews = spark.createDataFrame([("pending", f) for f in flags], "moderation_status string, flags array<string>")
+    assert sorted(map(tuple, activity.review_flag_summary(reviews).collect()), key=str) == [("spam", "pending", 1), (None, "pending", 3)]
