@@ -19,7 +19,15 @@ from shoplake.operators.merge import assign_surrogate_ids, upsert_replace
 from shoplake.operators.scratch import materialize
 from shoplake.operators.storage import Warehouse
 from shoplake.plans import marts
-from shoplake.plans.replication import ERASED_USERS, QUARANTINE, SUPPORT_MART, build_dim_products, run_timestamp, user_key
+from shoplake.plans.replication import (
+    ERASED_USERS,
+    QUARANTINE,
+    SUPPORT_MART,
+    build_dim_products,
+    dealt_by_day,
+    run_timestamp,
+    user_key,
+)
 from shoplake.tables import FACT_COLUMNS, SUPPORT_KEY
 
 GROUP = ["period_start", "issue_type"]
@@ -48,7 +56,7 @@ def refresh_support_groups(wh: Warehouse, groups: DataFrame, run_ts: dt.datetime
     known = stored.join(fresh.select(*SUPPORT_KEY), list(SUPPORT_KEY), "left_semi")
     merged = upsert_replace(known, fresh, SUPPORT_KEY, keep=("metric_id", "satisfaction_score"))
     rows = stored.join(groups, GROUP, "left_anti").unionByName(merged)
-    _replace_rows(wh, SUPPORT_MART, "period_start", days, rows.hint("rebalance", "period_start"))
+    _replace_rows(wh, SUPPORT_MART, "period_start", days, dealt_by_day(rows, groups.count(), len(days), SUPPORT_KEY))
 
 
 def correct_ticket_facts(wh: Warehouse, current: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -210,6 +210,19 @@ def replicate(
     return spark.createDataFrame([(t, wh.read(t).count()) for t in tables], ROW_COUNTS)
 
 
+ROWS_PER_FILE = 1_000_000
+
+
+def dealt_by_day(rows: DataFrame, count: int, days: int, key: Sequence[str]) -> DataFrame:
+    """Deal mart rows out so that each day is one file, or several where a day has very many rows.
+
+    ``count`` is about the number of rows.  Many small days are written by all cores.
+    """
+    per_day = 1 + count // (days * ROWS_PER_FILE)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // ROWS_PER_FILE)
+    return rows.repartition(tasks, "period_start", F.pmod(F.xxhash64(*key), F.lit(per_day)))
+
+
 def merge_into_mart(wh: Warehouse, table: str, batch: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> None:
     """Upsert recomputed groups into a stored mart; only the days of ``batch`` are read and written."""
     days = [r[0] for r in batch.select("period_start").distinct().collect()]  # bounded by the calendar
@@ -220,8 +233,8 @@ def merge_into_mart(wh: Warehouse, table: str, batch: DataFrame, key: Sequence[s
     stored = wh.read_or_none(table)
     if stored is not None:
         stored = stored.filter(F.col("period_start").isin(days))
-    # A day's rows go to one file, or to a few where one task would get too many.
-    wh.replace_partitions(upsert_replace(stored, batch, key, keep).hint("rebalance", "period_start"), table)
+    merged = upsert_replace(stored, batch, key, keep)
+    wh.replace_partitions(dealt_by_day(merged, batch.count(), len(days), key), table)
 
 
 def refresh_engagement_mart(

@@ -14,7 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Tables stored by day have many small folders; one listing task takes a number of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
