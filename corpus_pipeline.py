@@ -18,8 +18,14 @@ from shoplake.operators.scratch import materialize
 from shoplake.session import new_run_folder
 
 
+def _send_few_texts(spark: SparkSession) -> None:
+    """Let Python workers get fewer texts at once, since a batch of long ones fills an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the labelled ones finds toxic."""
+    _send_few_texts(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return toxicity.drop_toxic(docs, toxicity.train(docs, labels))
 
@@ -41,6 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files and return each document's place in them."""
+    _send_few_texts(spark)
     path = f"{new_run_folder(spark, 'token-files')}/ids"
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
     token_files.write_token_files(docs, path, vocabulary)
