@@ -6,7 +6,12 @@ next item, ``</td>`` before the next cell), and stray end tags are ignored.
 ``render`` walks the tree and writes all visible text: paragraphs and headings
 stand apart by a blank line, other blocks start a new line, list items get
 their bullets or numbers and are indented, preformatted text keeps its spaces,
-and the cells of a table are aligned in columns.
+and the cells of a table are aligned in columns.  Cells of columns with long
+lines, as in tables that only lay out a page, are written one below the other.
+
+Time and memory grow with the length of a page, whatever it holds: a tag that
+never ends is text, and a table is aligned only if padding makes it at most
+``PADDING`` times longer.
 
 Results for odd rows: a NULL page gives NULL, an empty one or one without
 visible text gives an empty text; repeated rows give equal texts; an empty
@@ -16,7 +21,7 @@ table gives an empty result.  Only ``page_id`` and ``html`` are read.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -26,13 +31,15 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set(
-    "head title script style template noscript iframe object svg math canvas audio video select datalist textarea".split()
+    "head title script style template noscript iframe object canvas audio video datalist rp "
+    "desc defs metadata symbol annotation annotation-xml".split()  # the last six: in drawings and formulas
 )
 RAW = set("script style title textarea iframe noscript".split())
+KEPT = {"pre", "textarea"}  # elements that keep their spaces and line breaks
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = APART | set(
     "html body div section article aside header footer nav main address form fieldset legend figcaption details summary "
-    "li dt dd hr tr caption thead tbody tfoot center".split()
+    "li dt dd hr tr caption thead tbody tfoot center option optgroup".split()
 )
 # A start tag closes the nearest open element of the first set, unless one of the second set is nearer.
 IMPLIED = {
@@ -45,15 +52,25 @@ IMPLIED = {
     "thead": ({"thead", "tbody", "tfoot"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "body": ({"head"}, set()),
 }
 SCOPE = {"table", "td", "th", "caption", "html"}  # an end tag does not close elements outside of these
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>|<[!?][^>]*+>""", re.S)
+MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534  # as browsers have it
+COLUMN = 60  # the longest line in a column that is aligned
+PADDING = 4
+DEEP = 12  # lists are indented, and nested tables aligned, up to this depth
+
+START = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*+))")
+# A quote opens a value only right after an equals sign.
+REST = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>""")
+UNQUOTED_REST = re.compile(r"([^>]*+)>")
 ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-USED = re.compile(r"(?i)hidden|style|start|colspan")  # most tags have none of these attributes
+USED = re.compile(r"(?i)hidden|style|start|span")  # most tags have none of these attributes
 SHOWN = re.compile(r"(?i)(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)")
-NUMBER = re.compile(r"\s*(\d{1,4})")
+NUMBER = re.compile(r"\s*(\d{1,5})")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -68,49 +85,54 @@ def parse(html: str) -> Node:
     """The tree of a page; text is kept as strings between the elements."""
     root = Node("")
     open_ = [root]
-    held: Counter[str] = Counter()  # open elements by tag: most tags have nothing to close
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where the open elements of each tag are
+
+    def nearest(tags: set[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
 
     def close(tags: set[str], within: set[str]) -> None:
-        if not any(held[t] for t in tags):
-            return
-        for k in range(len(open_) - 1, 0, -1):
-            if open_[k].tag in tags:
-                held.subtract(n.tag for n in open_[k:])
-                del open_[k:]
-                return
-            if open_[k].tag in within:
-                return
-
-    at, raw_end = 0, None
-    while True:
-        found = (raw_end or TAG).search(html, at)
-        if found is None:
-            open_[-1].children.append(html[at:])
-            return root
+        at = nearest(tags)
+        if at > nearest(within):
+            for node in open_[at:]:
+                places[node.tag].pop()
+            del open_[at:]
+
+    at, rest = 0, REST
+    while found := START.search(html, at):
+        attributes = None
+        if found[3]:
+            attributes = rest.match(html, found.end())
+            if attributes is None and rest is REST:  # a value is never closed: from here on quotes mean nothing
+                rest = UNQUOTED_REST
+                attributes = rest.match(html, found.end())
+            if attributes is None:  # nor is any tag
+                break
         if found.start() > at:
             open_[-1].children.append(html[at : found.start()])
-        at = found.end()
-        if raw_end:
-            raw_end = None
-            held[open_.pop().tag] -= 1
-            continue
-        if not found[2]:
+        if attributes is None:  # a comment, which may begin and end with the same dashes, or a declaration
+            mark, start = ("-->", found.start() + 2) if found[1] else (">", found.end())
+            end = html.find(mark, start)
+            at = len(html) if end < 0 else end + len(mark)
             continue
-        tag = found[2].lower()
-        if found[1]:
-            close({tag}, set() if tag in SCOPE else SCOPE - {tag})
+        at, tag = attributes.end(), found[3].lower()
+        if found[2]:
+            close({tag}, set() if tag in SCOPE else SCOPE)
             continue
         if tag in IMPLIED:
             close(*IMPLIED[tag])
         if tag in BLOCKS:
             close({"p"}, SCOPE | {"button"})
-        node = Node(tag, found[3])
+        node = Node(tag, attributes[1])
         open_[-1].children.append(node)
-        if tag not in VOID:  # a slash at the end of a tag closes nothing else
+        if tag in RAW:
+            end_tag = re.compile(rf"(?i)</{tag}\s*+>").search(html, at)
+            node.children.append(html[at : end_tag.start() if end_tag else len(html)])
+            at = end_tag.end() if end_tag else len(html)
+        elif tag not in VOID:  # a slash at the end of a tag closes nothing else
+            places[tag].append(len(open_))
             open_.append(node)
-            held[tag] += 1
-            if tag in RAW:
-                raw_end = re.compile(rf"(?i)</{tag}\s*>")
+    open_[-1].children.append(html[at:])
+    return root
 
 
 def attributes_of(node: Node) -> dict[str, str]:
@@ -122,12 +144,18 @@ def attributes_of(node: Node) -> dict[str, str]:
     return found
 
 
-def hidden(attributes: dict[str, str]) -> bool:
-    """Whether an element is hidden by its own attributes; of repeated styles the last counts."""
-    if "hidden" in attributes and attributes["hidden"].lower() != "until-found":
-        return True
+def shown(attributes: dict[str, str], inherited: bool) -> bool | None:
+    """Whether an element's own text is visible; None if nothing below it is.  Of repeated styles the last counts."""
     style = {k.lower(): v.lower() for k, v in SHOWN.findall(attributes.get("style", ""))}
-    return style.get("display") == "none" or style.get("visibility") == "hidden"
+    if style.get("display") == "none" or attributes.get("hidden", "until-found").lower() != "until-found":
+        return None
+    visibility = style.get("visibility", "inherit")
+    return inherited if visibility == "inherit" else visibility not in ("hidden", "collapse")
+
+
+def number(attributes: dict[str, str], name: str, most: int) -> int:
+    found = NUMBER.match(attributes.get(name, ""))
+    return min(int(found[1]), most) if found else 1
 
 
 class Page:
@@ -161,85 +189,128 @@ class Page:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """The rows of a table with their columns aligned; a cell may hold several lines."""
-    widths: list[int] = []
-    for row in rows:
-        for k, cell in enumerate(row):
-            widths[k:] = widths[k:] or [0]
-            widths[k] = max(widths[k], *map(len, cell.split("\n")))
-    lines = []
-    for row in rows:
-        cells = [c.split("\n") for c in row]
-        for k in range(max(map(len, cells), default=0)):
-            line = "  ".join((c[k] if k < len(c) else "").ljust(w) for c, w in zip(cells, widths, strict=False))
-            lines.append(line.rstrip())
-    return "\n".join(lines)
+class Table:
+    """Cells by row and column; a cell may span several of both."""
+
+    def __init__(self) -> None:
+        self.rows: list[dict[int, tuple[str, int]]] = []
+        self.column = 0
+        self.reach: dict[int, tuple[int, int]] = {}  # by first column: next column and last row of cells from rows above
+
+    def row(self) -> None:
+        self.rows.append({})
+        self.column = 0
+
+    def cell(self, text: str, columns: int, rows: int) -> None:
+        if not self.rows:
+            self.row()
+        here = len(self.rows) - 1
+        while self.column in self.reach and self.reach[self.column][1] >= here:
+            self.column = self.reach[self.column][0]
+        self.rows[-1][self.column] = text, columns
+        if rows != 1:  # 0 means all rows that follow
+            self.reach[self.column] = self.column + columns, here + (rows or MAX_ROWSPAN) - 1
+        self.column += columns
+
+    def text(self) -> str:
+        widths: dict[int, int] = {}
+        for row in self.rows:
+            for k, (text, columns) in row.items():
+                widths[k] = max(widths.get(k, 0), max(map(len, text.split("\n"))) if columns == 1 else 0)
+        starts, width = {}, 0
+        for k in sorted(widths):
+            if widths[k] <= COLUMN:
+                starts[k] = width
+                width += widths[k] + 2 if widths[k] else 0
+        lines = sum(max((t.count("\n") for t, _ in row.values()), default=0) + 1 for row in self.rows)
+        size = sum(len(t) + len("<td></td>") for row in self.rows for t, _ in row.values())
+        if width * lines > max(1000, PADDING * size):
+            starts = {}
+        return "\n".join(line.rstrip() for row in self.rows for line in self.lines(row, starts))
+
+    @staticmethod
+    def lines(row: dict[int, tuple[str, int]], starts: dict[int, int]) -> Iterator[str]:
+        """Aligned cells side by side, each other cell on lines of its own."""
+        beside: list[str] = []
+        for k, (text, _) in row.items():
+            if not text:
+                continue
+            if k not in starts:
+                yield from beside
+                yield text
+                beside = []
+                continue
+            for i, line in enumerate(text.split("\n")):
+                before = beside[i] + "  " if i < len(beside) and beside[i] else ""
+                beside[i : i + 1] = [before.ljust(starts[k]) + line]
+        yield from beside
 
 
 def render(root: Node) -> str:
     """All visible text below a node.  Deep trees need no deep recursion."""
-    pages, lists, tables, preformatted = [Page()], [], [], 0
-    steps: list[tuple[Node | str, bool]] = [(root, True)]
+    pages, lists, tables, kept = [Page()], [], [], 0
+    steps: list[tuple[Node | str, bool, bool]] = [(root, True, True)]
     while steps:
-        node, enter = steps.pop()
+        node, enter, visible = steps.pop()
         page = pages[-1]
         if isinstance(node, str):
-            text = unescape(node)
-            if not preformatted:
+            text = unescape(node) if visible else ""
+            if not kept:
                 page.flow(text)
             elif text:
                 page.write(text.removeprefix("\n") if page.breaks else text)
             continue
         tag = node.tag
+        if enter and tag in UNSEEN:
+            continue
+        attributes = attributes_of(node) if node.attributes else {}
+        table = tables[-1] if tables else None
+        apart = 2 if tag in APART and not (lists and tag in ("ul", "ol", "p")) else 1
         if enter:
-            if tag in UNSEEN:
-                continue
-            attributes = attributes_of(node) if node.attributes else {}
-            if attributes and hidden(attributes):
+            seen = shown(attributes, visible) if attributes else visible
+            if seen is None:
                 continue
-            numbers = {k: int(v[1]) for k in ("start", "colspan") if (v := NUMBER.match(attributes.get(k, "")))}
             if tag == "br":
                 page.breaks, page.space = page.breaks + 1, False
                 continue
             if tag in BLOCKS:
-                page.block(2 if tag in APART and not (lists and tag in ("ul", "ol", "p")) else 1)
+                page.block(apart)
             if tag in ("ul", "ol"):
-                lists.append([tag, numbers.get("start", 1), page.indent])
-                page.indent += "  " if len(lists) > 1 else ""
+                lists.append([tag, number(attributes, "start", 99999), page.indent])
+                page.indent += "  " if 1 < len(lists) <= DEEP else ""
             elif tag == "li":
                 kind = lists[-1] if lists else ["ul", 1, ""]
-                page.write("- " if kind[0] == "ul" else f"{kind[1]}. ")
+                if seen:
+                    page.write("- " if kind[0] == "ul" else f"{kind[1]}. ")
                 kind[1] += 1
-            elif tag == "pre":
-                preformatted += 1
+            elif tag in KEPT:
+                kept += 1
             elif tag == "table":
-                tables.append([])
-            elif tag == "tr" and tables:
-                tables[-1].append([])
-            elif tag in ("td", "th") and tables:
-                tables[-1][-1:] = tables[-1][-1:] or [[]]
-                pages.append(Page())
-                node.children.append(Node("", ""))  # keeps the cell's span until it ends
-                node.children[-1].attributes = "\t" * (min(numbers.get("colspan", 1), 100) - 1)
-            steps.append((node, False))
-            steps.extend((c, True) for c in reversed(node.children))
+                tables.append(Table() if len(tables) < DEEP else None)
+            elif tag == "tr" and table:
+                table.row()
+            elif tag in ("td", "th"):
+                if table:
+                    pages.append(Page())
+                else:
+                    page.block(1)
+            steps.append((node, False, seen))
+            steps.extend((c, True, seen) for c in reversed(node.children))
             continue
         if tag in ("ul", "ol"):
             page.indent = lists.pop()[2]
-        elif tag == "pre":
-            preformatted -= 1
-        elif tag in ("td", "th") and tables:
-            cell = pages.pop().text()
-            tables[-1][-1] += [cell, *[""] * len(node.children.pop().attributes)]
-            continue
+        elif tag in KEPT:
+            kept -= 1
+        elif tag in ("td", "th") and table:
+            columns = max(number(attributes, "colspan", MAX_COLSPAN), 1)
+            table.cell(pages.pop().text(), columns, number(attributes, "rowspan", MAX_ROWSPAN))
         elif tag == "table":
-            body = aligned([r for r in tables.pop() if any(r)])
-            if body:
+            body = tables.pop()
+            if body and (text := body.text()):
                 page.block(2)
-                page.write(body.replace("\n", "\n" + page.indent))
+                page.write(text.replace("\n", "\n" + page.indent))
         if tag in BLOCKS:
-            page.block(2 if tag in APART and not (lists and tag in ("ul", "ol", "p")) else 1)
+            page.block(apart)
     return pages[0].text().rstrip()
 
 
