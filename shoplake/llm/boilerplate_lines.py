@@ -17,6 +17,8 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,14 @@ from shoplake.operators.scratch import materialize
 MAX_RATIO = 0.2
 MIN_PAGES = 2
 
-UNSEEN = r"(?is)<!--.*?-->|<(script|style|head|template)\b.*?</\1\s*>"
+# What is never closed hides the rest of the page.
+UNSEEN = r"(?is)<!--(?:.*?-->|.*)|<(script|style|title|template)\b(?:.*?</\1\s*>|.*)"
 BREAKS = (
     r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|"
-    r"pre|section|table|td|th|tr|ul)\b[^>]*>"
+    r"pre|section|table|td|th|tr|ul)\b[^<>]*>"
 )
+TAGS = r"</?[A-Za-z][^<>]*>|<[!?][^<>]*>"
+ENTITY = r"^(#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]{1,7});"
 
 
 def host(url: str = "url") -> Column:
@@ -37,10 +42,27 @@ def host(url: str = "url") -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
+def decoded(text: Column) -> Column:
+    """Text with its character references, such as ``&amp;`` or ``&#233;``, replaced; unknown ones stay."""
+    names = F.create_map(*[F.lit(x) for name, code in (name2codepoint | {"apos": 39}).items() for x in (name, chr(code))])
+
+    def first(part: Column) -> Column:
+        name = F.regexp_extract(part, ENTITY, 1)
+        digits = F.when(F.lower(F.substring(name, 2, 1)) == "x", F.conv(F.substring(name, 3, 6), 16, 10)).otherwise(F.substring(name, 2, 7))
+        code = F.when(name.startswith("#"), digits.try_cast("int"))
+        code = F.when(code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF), code)
+        char = F.coalesce(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"), F.try_element_at(names, name))
+        return F.coalesce(F.concat(char, F.substr(part, F.length(name) + 2)), F.concat(F.lit("&"), part))
+
+    parts = F.split(text, "&")
+    others = F.transform(F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))), first)
+    return F.when(F.contains(text, F.lit("&")), F.concat(F.get(parts, F.lit(0)), F.array_join(others, ""))).otherwise(text)
+
+
 def page_lines(html: str = "html") -> Column:
     """The lines of a page: its text between tags that start a new line, without blank ones."""
     text = F.regexp_replace(F.regexp_replace(html, UNSEEN, ""), BREAKS, "\n")
-    lines = F.transform(F.split(F.regexp_replace(text, r"<[^>]*>", ""), r"\s*\n\s*"), lambda x: F.trim(x))
+    lines = F.transform(F.split(F.regexp_replace(text, TAGS, ""), r"\s*\n\s*"), lambda x: F.trim(decoded(x)))
     return F.coalesce(F.array_remove(lines, ""), F.array().cast("array<string>"))
 
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -237,6 +238,16 @@ def test_shards_fit_their_limit(spark, corpus):
     assert not any(a != b and b.startswith(a) for a in names for b in names)
 
 
+def test_shards_of_repeated_rows_fit_their_limit(spark):
+    rows = [(1, "x" * 700)] * 100 + [(k, "y" * 300) for k in range(2, 40)]
+    docs = spark.createDataFrame([(*r, "mine") for r in rows], "doc_id long, text string, shard string").repartition(7)
+    path = f"{new_run_folder(spark, 'test-shards')}/documents"
+    shards.write_shards(docs, path, max_bytes=2000)
+    got = spark.read.schema("doc_id long, text string, own_shard string, shard string").parquet(path).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted(rows) and {r.own_shard for r in got} == {"mine"}
+    assert all(sum(len(r.text) for r in got if r.shard == n) <= 2000 for n in {r.shard for r in got})
+
+
 def test_counts_and_verdicts_of_texts(spark, corpus):
     rng = random.Random(6)
     junk = [(700 + i, " ".join(w + "$$$" for w in prose(rng, 60).split()), "s") for i in range(12)]
@@ -268,6 +279,26 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert got[200][0] == "Menu" and got[201] == got[202] == []
 
 
+def test_lines_of_pages_are_what_a_browser_shows(spark):
+    cases = {
+        "a < b and c > d": ["a < b and c > d"], "<p>x &amp;lt; &eacute;&#233;&#xE9; &nope; &#0; R&D<p>&lt;b&gt;": ["x &lt; ééé &nope; &#0; R&D", "<b>"],
+        "a<script>x<p>y": ["a"], "a<!-- b --><i title=t>c</i><!-- d": ["ac"], "<p " * 100000 + ">z": None, "&": ["&"], "": [],
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "html string").select("html", boilerplate_lines.page_lines().alias("lines")).collect()
+    assert all(cases[r.html] is None or r.lines == cases[r.html] for r in rows) and len(rows) == len(cases)
+
+
+def test_boilerplate_matches_a_count_by_hand(spark):
+    rng = random.Random(8)
+    pages = [(k, rng.choice("abc") + ".example", [rng.choice("uvwxyz") * rng.randrange(1, 4) for _ in range(rng.randrange(6))]) for k in range(60)]
+    of_host = {h: [set(lines) for _, host, lines in pages if host == h] for _, h, _ in pages}
+    often = lambda h, line: (n := sum(line in p for p in of_host[h])) >= 2 and n > 0.2 * len(of_host[h])
+    expected = {k: [x for x in lines if not often(h, x)] for k, h, lines in pages}
+    lined = spark.createDataFrame(pages, "page_id long, host string, lines array<string>")
+    got = {r.page_id: r.lines for r in boilerplate_lines.without_boilerplate(lined).collect()}
+    assert got == expected and sum(map(len, got.values())) < sum(len(p[2]) for p in pages)
+
+
 def test_boilerplate_of_small_sites(spark):
     rows = [(k, "a.example", ["Menu", f"Item {k}"]) for k in range(4)] + [(9, "b.example", ["Menu", "Item 9"])]
     lined = spark.createDataFrame(rows, "page_id long, host string, lines array<string>")
@@ -301,6 +332,32 @@ def test_pages_are_laid_out(spark):
     assert {r.page_id: r.text for r in html_text.rendered(pages).collect()} == {1: expected, 2: None, 3: "", 4: "a < b"}
 
 
+def test_tables_keep_their_columns():
+    table = "<table><tr><td rowspan=2>a<td>bb<td>c<tr><td>d<td>e<tr><td colspan=2>over two<td>f</table>"
+    assert html_text.visible_text(table) == "a  bb  c\n   d   e\nover two  f"
+    layout = "<table><tr><td>menu<td>" + "word " * 50 + "<td>side</table>"
+    assert [len(line.split()) for line in html_text.visible_text(layout).split("\n")] == [1, 50, 1]
+
+
+def test_text_of_forms_drawings_and_shown_children():
+    html = (
+        "<svg><title>no</title><text>drawn</text></svg> <math><mi>x</mi></math> <textarea>a  b</textarea><select><option>one<option>two</select>"
+        "<div style='visibility:hidden'>no <b style='visibility:visible'>yes</b></div>"
+    )
+    assert html_text.visible_text(html) == "drawn x a  b\none\ntwo\nyes"
+
+
+def test_long_odd_pages_end_soon_and_stay_short():
+    pages = [
+        "<a b " * 100000, '<a b="c>d" ' * 50000, "<table><tr><td>a<td>" + "long " * 9000 + "<td>b" + "<tr><td>x<td>y<td>z" * 20000,
+        "<table><tr>" + "<td>" + "x" * 40 + "<td colspan=1000>" * 5000 + "y", "<table><tr><td>x" * 20000, "<ul><li>x" * 30000, "<!--" * 90000,
+        "<table><tr><td>" + "y" * 59 + "<td>" + "x<br>" * 50000, "<p><button>" + "<span><div></div>" * 20000,
+    ]
+    for html in pages:
+        started = time.monotonic()
+        assert len(html_text.visible_text(html)) < 5 * len(html) and time.monotonic() - started < 10, html[:40]
+
+
 def test_only_hidden_elements_are_left_out():
     seen = ['style="overflow:hidden"', 'aria-hidden="true"', 'class="visually-hidden"', 'title="hidden gems"', 'href="/hidden/"',
             "title=Bob's", 'style="backface-visibility: hidden"', 'style="display:none;display:block"', 'title="a > b"', "data-x = 'hidden'",
