@@ -165,6 +165,21 @@ def erase_users(spark: SparkSession, source_dir: str, user_ids: Sequence[str] =
     return corrections.erase_users(build_warehouse(spark, source_dir, "erase"), user_ids)
 
 
+def load_changed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the history of exports, then the latest one as a nightly load; new and changed documents of each."""
+    from shoplake.plans import changes
+
+    configure(spark)
+    sources = _sources(spark, source_dir, [s.source for s in REPLICATED])
+    latest = max((t for df in sources.values() if (t := df.agg(F.max("exported_at")).first()[0])), default=None)
+    wh = Warehouse(spark, new_run_folder(spark, "changes"))
+    if latest is None:
+        return changes.load_changes(spark, sources, wh)
+    before = {name: df.filter(F.col("exported_at") < F.lit(latest)) for name, df in sources.items()}
+    nightly = {name: df.filter(F.col("exported_at") == F.lit(latest)) for name, df in sources.items()}
+    return changes.load_changes(spark, before, wh).union(changes.load_changes(spark, nightly, wh))
+
+
 # -- facts and dimensions -------------------------------------------------------
 def fact_sessions(spark, source_dir):
     """Session facts with durations and list counts."""
@@ -614,6 +629,19 @@ def ticket_resolution_time_model(spark, source_dir):
     return wh.read("open_ticket_predictions")
 
 
+def user_return_model(spark, source_dir):
+    """Probability of each user to come back within 30 days; stores the model and hold-out AUC."""
+    from shoplake.plans import user_returns
+
+    res = user_returns.return_probabilities(fact_sessions(spark, source_dir))
+    wh = _model_folder(spark, "return-model")
+    if res.model is not None:
+        res.model.write().overwrite().save(f"{wh.root}/model")
+    _save_metrics(spark, wh, "return_model", {"holdout_auc": res.holdout_auc})
+    wh.replace(res.scores, "return_probabilities")
+    return wh.read("return_probabilities")
+
+
 def product_recommendations_cf(spark, source_dir):
     """New product lists per user from review ratings (ALS collaborative filtering)."""
     from shoplake.plans import models

@@ -18,7 +18,7 @@ from shoplake.functions.time import to_day
 from shoplake.operators.merge import assign_surrogate_ids, upsert_replace
 from shoplake.operators.scratch import materialize
 from shoplake.operators.storage import Warehouse
-from shoplake.plans import marts
+from shoplake.plans import changes, marts
 from shoplake.plans.replication import (
     ERASED_USERS,
     QUARANTINE,
@@ -126,6 +126,7 @@ def erase_users(wh: Warehouse, user_ids: Sequence[str], run_ts: dt.datetime | No
         groups = materialize(tickets.select(to_day("created_at").alias("period_start"), "issue_type"), "erased-groups")
         for table in USER_TABLES:
             _delete_rows(wh, table, erased)
+        changes.forget_users(wh, erased)
         refresh_support_groups(wh, groups, run_ts)
         build_dim_products(wh, run_ts)
         held = wh.read(QUARANTINE)

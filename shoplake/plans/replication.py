@@ -71,7 +71,7 @@ def run_timestamp() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
-def _stamp(df: DataFrame, col: str, run_ts: dt.datetime) -> DataFrame:
+def stamp(df: DataFrame, col: str, run_ts: dt.datetime) -> DataFrame:
     return df.withColumn(col, F.lit(run_ts).cast("timestamp"))
 
 
@@ -80,7 +80,7 @@ def user_key() -> Column:
     return F.sha2("user_id", 256)
 
 
-def _without_erased(classified: DataFrame, wh: Warehouse) -> DataFrame:
+def without_erased(classified: DataFrame, wh: Warehouse) -> DataFrame:
     """Leave out the documents of users that were erased."""
     if "user_id" not in classified.columns or not wh.exists(ERASED_USERS):
         return classified
@@ -112,19 +112,17 @@ def _load_staging(
     counts: dict[str, tuple[int, int, int]] = {}
     for spec in specs:
         raw = sources[spec.source]
-        c = _without_erased(staging.classify(raw, spec), wh).persist(StorageLevel.MEMORY_AND_DISK)
+        c = without_erased(staging.classify(raw, spec), wh).persist(StorageLevel.MEMORY_AND_DISK)
         # One pass fills the cache and counts documents and rejects.
         row = c.agg(F.count(F.lit(1)), F.count_if(~is_valid())).first()
         counts[spec.table] = (raw.count(), int(row[0]), int(row[1]))
         classified[spec.table] = c
     for spec in specs:
-        rej = _stamp(_rejected(classified[spec.table], spec), "_quarantined_at", run_ts)
+        rej = stamp(rejected_rows(classified[spec.table], spec), "_quarantined_at", run_ts)
         wh.replace_partition(rej, QUARANTINE, "table_name", spec.source)
     report = []
     for spec in specs:
-        staged = _stamp(staging.stage_classified(classified[spec.table], spec), "_loaded_at", run_ts)
-        staged = staged.withColumn("_source_hash", F.sha2(staging_json(staged, spec), 256))
-        wh.replace(staged, spec.table)
+        wh.replace(staged_rows(classified[spec.table], spec, run_ts), spec.table)
         rows_read, documents, rejected = counts[spec.table]
         # Row counts of written Parquet come from the file footers.
         report.append((spec.table, rows_read, documents, rejected, wh.read(spec.table).count()))
@@ -132,12 +130,18 @@ def _load_staging(
     return spark.createDataFrame(report, LOAD_REPORT)
 
 
-def _rejected(classified: DataFrame, spec: StagingSpec) -> DataFrame:
+def rejected_rows(classified: DataFrame, spec: StagingSpec) -> DataFrame:
     """Rejected documents with their reasons and the key of their user."""
     key = user_key() if "user_id" in spec.fields else F.lit(None).cast("string")
     return staging.rejected_documents(classified.withColumn("user_key", key), spec, "user_key")
 
 
+def staged_rows(classified: DataFrame, spec: StagingSpec, run_ts: dt.datetime) -> DataFrame:
+    """The rows of a staging table with their load time and hash."""
+    staged = stamp(staging.stage_classified(classified, spec), "_loaded_at", run_ts)
+    return staged.withColumn("_source_hash", F.sha2(staging_json(staged, spec), 256))
+
+
 def staging_json(df: DataFrame, spec: StagingSpec):
     """Compact JSON of a staged row's business fields in schema order, NULLs kept."""
     return F.to_json(F.struct(*[F.col(c) for c in spec.fields]), staging.JSON_EXACT)
@@ -172,18 +176,18 @@ def _transform(spark: SparkSession, wh: Warehouse, fact_specs: Sequence[FactSpec
         target = wh.read_or_none(spec.table)
         before = target.count() if target is not None else 0
         new = absent_rows(rows, target, facts.storage_key(spec), QUARTER if spec.quarter_of else None)
-        wh.append(_stamp(new, "_loaded_at", run_ts), spec.table, facts.partition_columns(spec))
+        wh.append(stamp(new, "_loaded_at", run_ts), spec.table, facts.partition_columns(spec))
         refused_rows = refused.select(
             F.lit(spec.table).alias("table_name"),
             F.to_json(F.struct(*[F.col(k) for k in spec.key]), staging.JSON_EXACT).alias("record_key"),
             "reasons",
         )
-        wh.replace_partition(_stamp(refused_rows, "_quarantined_at", run_ts), FACT_QUARANTINE, "table_name", spec.table)
+        wh.replace_partition(stamp(refused_rows, "_quarantined_at", run_ts), FACT_QUARANTINE, "table_name", spec.table)
         total = wh.read(spec.table).count()
         rejected = wh.read(FACT_QUARANTINE).filter(F.col("table_name") == spec.table).count()
         report.append([spec.table, total - before, rejected, total])
 
-    new_dim = _stamp(dimensions.dim_users(wh.read("fact_sessions")), "_updated_at", run_ts)
+    new_dim = stamp(dimensions.dim_users(wh.read("fact_sessions")), "_updated_at", run_ts)
     old_dim = wh.read_or_none("dim_users")
     wh.replace(new_dim, "dim_users")
     current = wh.read("dim_users")
@@ -247,7 +251,7 @@ def refresh_engagement_mart(
     fact = wh.read("fact_sessions")
     if day is not None:
         fact = fact.filter((F.col(QUARTER) == marts.quarter_of_day(day)) & marts.day_filter("start_time", day))
-    batch = _stamp(marts.engagement(fact), "_calculated_at", run_ts).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = stamp(marts.engagement(fact), "_calculated_at", run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     merge_into_mart(wh, ENGAGEMENT_MART, batch, ENGAGEMENT_KEY)
     batch.unpersist()
 
@@ -265,7 +269,7 @@ def refresh_support_mart(
     fact = wh.read("fact_tickets")
     if day is not None:
         fact = fact.filter(marts.day_filter("created_at", day))
-    batch = _stamp(marts.support_metrics(fact), "_calculated_at", run_ts)
+    batch = stamp(marts.support_metrics(fact), "_calculated_at", run_ts)
     stored = wh.read_or_none(SUPPORT_MART)
     batch = assign_surrogate_ids(batch, stored, SUPPORT_KEY, "metric_id")
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -293,14 +297,14 @@ def load_json_exports(spark: SparkSession, folder: str, wh: Warehouse, run_ts: d
     with wh.together():
         for name in SOURCE_SCHEMAS:
             sources[name], unreadable = read_json_exports(spark, folder, name)
-            wh.replace_partition(_stamp(unreadable, "_quarantined_at", run_ts), UNREADABLE, "table_name", name)
+            wh.replace_partition(stamp(unreadable, "_quarantined_at", run_ts), UNREADABLE, "table_name", name)
         report = extract_load_staging(spark, sources, wh, REPLICATED, run_ts)
         return report.union(stage_recommendations(spark, sources, wh, run_ts))
 
 
 def build_dim_products(wh: Warehouse, run_ts: dt.datetime | None = None) -> None:
     run_ts = run_ts or run_timestamp()
-    wh.replace(_stamp(dimensions.dim_products(wh.read("fact_reviews")), "_updated_at", run_ts), "dim_products")
+    wh.replace(stamp(dimensions.dim_products(wh.read("fact_reviews")), "_updated_at", run_ts), "dim_products")
 
 
 def init_warehouse(spark: SparkSession, wh: Warehouse) -> None:
