@@ -1,6 +1,7 @@
 """Loads by what changed, and the model of returning users.  Sessions of single users are made up for the tests."""
 
 import datetime as dt
+import os
 
 import duckdb
 from pyspark.sql import functions as F
@@ -58,6 +59,16 @@ def test_loads_in_steps_equal_a_full_load(spark):
     assert wh._tables() == state
 
 
+def test_a_load_leaves_only_its_tables_and_counts(spark):
+    sources = read_sources(spark, f"{data_root()}/odd", [s.source for s in REPLICATED])
+    wh = Warehouse(spark, new_run_folder(spark, "test-left"))
+    root = os.path.dirname(wh.root).removeprefix("file:")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    changes.load_changes(spark, sources, wh)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
+    assert left == {"test-left", "change-counts"}
+
+
 def test_content_compares_exactly(spark):
     rows = spark.createDataFrame(
         [("a", None), ("a", []), ("a", [None]), ("a", [""]), ("a ", []), (None, [])], "name string, items array<string>")
