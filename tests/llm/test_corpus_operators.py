@@ -380,3 +380,20 @@ def test_empty_tables_give_empty_results(spark):
     assert token_files.read_token_files(spark, f"{path}/ids").isEmpty()
     shards.write_shards(docs, f"{path}/shards")
     assert math.isclose(toxicity.Model(np.zeros(1 << toxicity.BITS, np.float32), 0.0).score(b""), 0.5)
+
+
+def test_plain_words_are_encoded_without_normalizing_them():
+    # Words made up for the test.
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    assert encoder.direct
+    rng = random.Random(5)
+    letters = "abcdefghàé÷ÿíßÉ́XY7"
+    ends = ["", "", "!", "$$$", "'s", "'", "''re", ".,", ".", "-x", "<|", "…!", "́"]
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 9))) + rng.choice(ends) for _ in range(40)) for _ in range(150)]
+    texts.append("don't it's l'été we're!! 'tis rock'n'roll a'''s")
+    learned = []
+    whole = encoder._learn
+    encoder._learn = lambda pieces: (learned.extend(pieces), whole(pieces))
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert not any(token_files.PLAIN.fullmatch(piece) for piece in learned)
