@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplake.plans import activity
 from shoplake.functions.numeric import mean_of_decimals, mean_of_ints, safe_percent
 from shoplake.functions.time import duration_hours, duration_seconds, parse_message_time, quarter_label
+from shoplake.operators.dedup import first_per_key, first_per_repeated_key
 from shoplake.operators.merge import assign_surrogate_ids, upsert_accumulate, upsert_replace
 from shoplake.plans import dimensions, facts, marts, reports, staging
 from shoplake.sources.calendar import dim_date
@@ -180,3 +181,19 @@ def test_reviews_without_a_flag_count_once(spark):
     flags = [None, [], [None], ["spam", None, "spam"]]
     reviews = spark.createDataFrame([("pending", f) for f in flags], "moderation_status string, flags array<string>")
     assert sorted(map(tuple, activity.review_flag_summary(reviews).collect()), key=str) == [("spam", "pending", 1), (None, "pending", 3)]
+
+
+@pytest.mark.parametrize("few", [1000, 0])
+def test_first_row_of_repeated_keys_moves_only_those(spark, few):
+    rows = [(f"k{i % 90}", None if i % 90 == 7 else i % 90, f"id{200 - i:03d}") for i in range(100)]
+    rows += [(None, None, "id900"), (None, None, "id800"), (None, 1, None)]
+    df = spark.createDataFrame(rows, "a string, b int, _id string").repartition(5).withColumn("at", F.spark_partition_id()).cache()
+    got = first_per_repeated_key(df, ["a", "b"], few=few)
+    assert got.columns == df.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, first_per_key(df, ["a", "b"]).collect()))
+    assert got.count() == 92
+    if few:
+        repeated = [f"k{i}" for i in range(10)]
+        alone = got.withColumn("now", F.spark_partition_id()).filter(F.col("a").isNotNull() & ~F.col("a").isin(repeated))
+        assert alone.filter("at <> now").count() == 0
+    df.unpersist()
