@@ -48,8 +48,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-9, max_iter: in
     solution.  So the ranks are iterated without it, until the largest relative
     change in a round is below ``tol``, and divided by their sum at the end.
     Raises if they have not settled after ``max_iter`` steps.  Columns:
-    ``page, rank``.
+    ``page, rank``.  Both tables are stored first, since every step reads them
+    and what they are made from may be many times as large.
     """
+    nodes, edges = materialize(nodes, "pages"), materialize(edges, "page-links")
     if nodes.isEmpty():
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("total_w"))

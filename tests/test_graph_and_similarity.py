@@ -48,6 +48,26 @@ def test_pagerank_sums_to_one_and_orders_hubs(spark):
     assert ranks["/c"] > ranks["/b"] > ranks["/a"]
 
 
+def _counting(spark, given):
+    """The rows of ``given`` and the number of them that queries have read so far."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return given.mapInArrow(counted, given.schema), read
+
+
+def test_pagerank_reads_the_sessions_once_for_pages_and_once_for_moves(spark):
+    given = spark.createDataFrame([(["/a", "/b", "/c"],), (["/c", "/b"],), (["/b", "/c", "/d"],)], "pages_visited array<string>")
+    sessions, read = _counting(spark, given)
+    nodes, edges = graph.page_transitions(sessions)
+    assert graph.pagerank(nodes, edges).count() == 4
+    assert read.value == 2 * given.count()
+
+
 def _shingles(text):
     w = text.lower().split()
     return set(w) if len(w) < 3 else {" ".join(w[i:i + 3]) for i in range(len(w) - 2)}
