@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.scratch import materialize
+
 BANDS = 16
 ROWS = 4
 MIN_SIMILARITY = 0.7
@@ -76,13 +78,16 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def near_duplicate_reviews(fact_reviews: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Pairs ``review_id_a < review_id_b`` whose texts have Jaccard similarity >= ``min_similarity``."""
+    """Pairs ``review_id_a < review_id_b`` whose texts have Jaccard similarity >= ``min_similarity``.
+
+    Shingles and signatures are stored, since they cost much more to compute than to read again.
+    """
     texts = fact_reviews.filter(F.col("review_text").rlike(r"(?U)\S")).select(
         "review_id", shingles(F.col("review_text")).alias("sh")
     )
-    texts = texts.withColumn("set_id", F.md5(F.to_json(F.col("sh"))))
-    sets = texts.groupBy("set_id").agg(F.first("sh").alias("sh"))
-    banded = band_keys(signatures(sets))
+    texts = materialize(texts.withColumn("set_id", F.md5(F.to_json(F.col("sh")))), "review-shingles")
+    sets = materialize(texts.groupBy("set_id").agg(F.first("sh").alias("sh")), "shingle-sets")
+    banded = materialize(band_keys(signatures(sets)), "shingle-bands")
     a = banded.select(F.col("set_id").alias("a"), "band", "bucket")
     b = banded.select(F.col("set_id").alias("b"), "band", "bucket")
     cand = a.join(b, ["band", "bucket"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct()

@@ -68,6 +68,15 @@ def test_pagerank_reads_the_sessions_once_for_pages_and_once_for_moves(spark):
     assert read.value == 2 * given.count()
 
 
+def test_near_duplicates_read_the_reviews_once(spark):
+    texts = ["the quick brown fox jumps over the lazy dog today", "something else is written here for once", "good"]
+    given = spark.createDataFrame([(f"r{i}", texts[i % 3]) for i in range(5)], "review_id string, review_text string")
+    reviews, read = _counting(spark, given)
+    pairs = {(r.review_id_a, r.review_id_b, r.similarity) for r in similarity.near_duplicate_reviews(reviews).collect()}
+    assert pairs == {("r0", "r3", 1.0), ("r1", "r4", 1.0)}
+    assert read.value == given.count()
+
+
 def _shingles(text):
     w = text.lower().split()
     return set(w) if len(w) < 3 else {" ".join(w[i:i + 3]) for i in range(len(w) - 2)}
