@@ -4,6 +4,8 @@ All rows are made up for the tests, except those of the small sample tables.
 """
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -63,6 +65,19 @@ def test_corrected_mart_equals_a_new_one(spark, small_dir):
     assert marts[0] == marts[1]
 
 
+def test_a_correction_leaves_no_replayed_tables(spark, small_dir, monkeypatch):
+    replay, files = jobs.replay_nightly_exports, []
+
+    def noted(*given):
+        rows = replay(*given)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(jobs, "replay_nightly_exports", noted)
+    assert jobs.correct_ticket_facts(spark, small_dir).count() > 0
+    assert files and not any(os.path.exists(urlparse(f).path) for f in files)
+
+
 def test_erased_users_do_not_come_back(spark, small_dir):
     exports = {s.source: read_source(spark, small_dir, s.source) for s in ALL_STAGING}
     # A document that breaks a rule, of a user who will be erased.
